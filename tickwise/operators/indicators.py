@@ -166,6 +166,13 @@ def _native_stage(bars: DataFrame, keys: Sequence[str], p: IndicatorParams,
     return staged
 
 
+def ema(values: pd.Series, alpha: float, min_periods: int = 0) -> pd.Series:
+    """Exponential average in row order: starts at the first non-NULL value; a
+    NULL input repeats the average and the next value weighs the old average
+    by (1 - alpha)^(k+1) after k NULLs. NULL until ``min_periods`` values."""
+    return values.ewm(alpha=alpha, adjust=False, min_periods=min_periods).mean()
+
+
 def _smoothing(p: IndicatorParams, integer_columns: tuple[str, ...]):
     fast, slow, sig = (2.0 / (p.macd_fast + 1), 2.0 / (p.macd_slow + 1), 2.0 / (p.macd_signal + 1))
     rsi_alpha, rsi_min = 1.0 / p.rsi_period, p.rsi_period
@@ -173,15 +180,14 @@ def _smoothing(p: IndicatorParams, integer_columns: tuple[str, ...]):
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(DAY, kind="stable").reset_index(drop=True)
         close = pdf["close"].astype("float64")
-        macd = (close.ewm(alpha=fast, adjust=False).mean()
-                - close.ewm(alpha=slow, adjust=False).mean())
+        macd = ema(close, fast) - ema(close, slow)
         change = close.diff()
-        gain = change.clip(lower=0.0).ewm(alpha=rsi_alpha, adjust=False, min_periods=rsi_min).mean()
-        loss = (-change).clip(lower=0.0).ewm(alpha=rsi_alpha, adjust=False, min_periods=rsi_min).mean()
+        gain = ema(change.clip(lower=0.0), rsi_alpha, rsi_min)
+        loss = ema((-change).clip(lower=0.0), rsi_alpha, rsi_min)
         with np.errstate(divide="ignore", invalid="ignore"):
             rsi = 100.0 - 100.0 / (1.0 + gain / loss)
         pdf["macd"] = macd
-        pdf["macd_signal"] = macd.ewm(alpha=sig, adjust=False).mean()
+        pdf["macd_signal"] = ema(macd, sig)
         pdf["rsi"] = rsi
         pdf["macd_prev"] = macd.shift(1)
         pdf["rsi_prev"] = rsi.shift(1)

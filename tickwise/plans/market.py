@@ -20,7 +20,8 @@ from tickwise.operators.indicators import (DEFAULT, INDICATOR_COLUMNS, accumulat
                                            commodity_channel_index, indicators, money_flow_index,
                                            moving_average, on_balance_volume, series_window, volume_mean,
                                            williams_r, forward_peak, peak_columns)
-from tickwise.sources.landings import landing_rejects, parse_export_lines
+from tickwise.sources import landings as ld
+from tickwise.sources.landings import parse_export_lines
 from tickwise.sources.tables import read_table
 
 BAR_OUT = ("ticker", "bar_date", "close", "high", "low", "open", "volume")
@@ -382,8 +383,9 @@ def ingest_bar_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_bars(spark, tables_dir)
 
 
-def landing_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing_rejects(read_table(spark, tables_dir, "bar_landings"))
+def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed data lines with an unreadable date or close, kept apart for inspection."""
+    return ld.landing_rejects(read_table(spark, tables_dir, "bar_landings"))
 
 
 def latest_landed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
