@@ -17,8 +17,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +48,10 @@ class IndicatorParams:
 
 DEFAULT = IndicatorParams()
 
+# The grouped pandas function is shipped to executors by value, so Python
+# workers need pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 INDICATOR_COLUMNS = ("sma20", "sma50", "sma200", "macd", "macd_signal", "rsi", "williams_r",
                      "mfi", "cci", "obv", "ad_line")
 

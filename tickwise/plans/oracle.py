@@ -486,6 +486,10 @@ RECONCILE_FILE_TO_TABLE_SQL = _COUNTS + (
     " CASE WHEN f = 0 THEN 'table_only' WHEN t = 0 THEN 'file_only' ELSE 'both' END AS found_in"
     " FROM k WHERE t <> f")
 
+RECONCILE_DIFFERENCE_COUNTS_SQL = f"""
+SELECT found_in, count(*) AS distinct_rows, sum(table_count) AS table_rows, sum(file_count) AS file_rows
+FROM ({RECONCILE_FILE_TO_TABLE_SQL}) d GROUP BY found_in"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -538,4 +542,5 @@ def oracle_queries() -> dict[str, str]:
         "table_minus_file_subtract": TABLE_MINUS_FILE_SUBTRACT_SQL,
         "table_minus_file_except_all": TABLE_MINUS_FILE_EXCEPT_ALL_SQL,
         "reconcile_file_to_table": RECONCILE_FILE_TO_TABLE_SQL,
+        "reconcile_difference_counts": RECONCILE_DIFFERENCE_COUNTS_SQL,
     }

@@ -106,3 +106,9 @@ def reconcile_drill_down(spark: SparkSession, tables_dir: str, trade_ids: DataFr
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, f = _pair(spark, tables_dir)
     return rc.column_profile(t.select(*TRADE_COLUMNS), f.select(*TRADE_COLUMNS))
+
+
+def reconcile_difference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many distinct rows differ, and how many copies each side holds, per ``found_in``."""
+    t, f = _pair(spark, tables_dir)
+    return rc.difference_summary(rc.reconcile(t, f, TRADE_COLUMNS))
