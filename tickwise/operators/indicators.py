@@ -60,76 +60,10 @@ def series_window(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys).orderBy(DAY)
 
 
-def _last(w: Window, n: int) -> Window:
-    return w.rowsBetween(-(n - 1), 0)
-
-
-def _full(col: Column, w: Window, n: int, agg) -> Column:
-    """``agg(col)`` over the last ``n`` rows, NULL unless all ``n`` are present."""
-    return F.when(F.count(col).over(_last(w, n)) == n, agg(col).over(_last(w, n)))
-
-
 def typical_price() -> Column:
     return (F.col("high") + F.col("low") + F.col("close")) / 3
 
 
-def moving_average(w: Window, n: int, col: str = "close") -> Column:
-    return _full(F.col(col), w, n, F.avg)
-
-
-def williams_r(w: Window, n: int = 14) -> Column:
-    hi = F.when(F.count("high").over(_last(w, n)) == n, F.max("high").over(_last(w, n)))
-    lo = F.when(F.count("low").over(_last(w, n)) == n, F.min("low").over(_last(w, n)))
-    return F.when(hi != lo, F.lit(-100.0) * (hi - F.col("close")) / (hi - lo))
-
-
-def money_flow_index(w: Window, n: int = 14) -> Column:
-    tp = typical_price()
-    prev_tp = F.lag(tp).over(w)
-    flow = tp * F.col("volume")
-    pos = F.when(tp > prev_tp, flow).otherwise(F.lit(0.0))
-    neg = F.when(tp < prev_tp, flow).otherwise(F.lit(0.0))
-    pos_sum = _full(pos, w, n, F.sum)
-    neg_sum = _full(neg, w, n, F.sum)
-    return F.when(neg_sum != 0, F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + pos_sum / neg_sum))
-
-
-def commodity_channel_index(w: Window, n: int = 20, constant: float = 0.015) -> Column:
-    """(tp - mean) / (constant x mean absolute deviation), deviations taken from the
-    current frame's mean; NULL on a flat frame, where the ratio is rounding noise."""
-    tp = typical_price()
-    frame = _last(w, n)
-    tps = F.collect_list(tp).over(frame)
-    mean = F.aggregate(tps, F.lit(0.0), lambda acc, x: acc + x) / n
-    mad = F.aggregate(tps, F.lit(0.0), lambda acc, x: acc + F.abs(x - mean)) / n
-    flat = F.max(tp).over(frame) == F.min(tp).over(frame)
-    return F.when((F.count(tp).over(frame) == n) & ~flat, (tp - mean) / (F.lit(constant) * mad))
-
-
-def on_balance_volume(w: Window, seed: str = "volume") -> Column:
-    prev_close = F.lag("close").over(w)
-    vol = F.coalesce(F.col("volume"), F.lit(0))
-    first = F.lag(F.lit(1)).over(w).isNull()
-    start = vol if seed == "volume" else F.lit(0)
-    step = (F.when(first, start)
-            .when(F.col("close") > prev_close, vol)
-            .when(F.col("close") < prev_close, -vol)
-            .otherwise(F.lit(0)))
-    return F.sum(step).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("double")
-
-
-def accumulation_distribution(w: Window) -> Column:
-    c, h, l = F.col("close"), F.col("high"), F.col("low")
-    mult = F.coalesce(F.when(h != l, ((c - l) - (h - c)) / (h - l)), F.lit(0.0))
-    has_vol = F.col("volume").isNotNull()
-    running = F.sum(F.when(has_vol, mult * F.col("volume"))).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return F.when(has_vol, running)
-
-
-def volume_mean(w: Window, n: int = 20) -> Column:
-    return _full(F.col("volume"), w, n, F.avg)
-
-
 def forward_peak(w: Window, days: int = 5) -> Column:
     """Struct (high, -day) of the best high in the next ``days`` calendar days;
     the negated day makes ties pick the earliest date. Rows without a high
@@ -150,27 +84,86 @@ def peak_columns(peak: Column, include_fwd_high: bool = True) -> list[Column]:
                    F.when(ok, (price - F.col("close")) / F.col("close") * 100).alias("return_pct")]
 
 
-def _native_stage(bars: DataFrame, keys: Sequence[str], p: IndicatorParams,
-                  with_peaks: bool, with_volume: bool) -> DataFrame:
+def _complete(n: int, col: str) -> Column:
+    """The last ``n`` rows exist and none has a NULL ``col``: the newest NULL
+    (tracked as a running maximum of its row number) lies at least ``n`` rows
+    back. Running frames cost O(1) a row, unlike a sliding count."""
+    return (F.col("_rn") >= n) & (F.coalesce(F.col("_rn") - F.col(f"_null_{col}"), F.lit(n)) >= n)
+
+
+def native_indicators(bars: DataFrame, keys: Sequence[str] = ("ticker",), p: IndicatorParams = DEFAULT,
+                      with_peaks: bool = False, with_volume: bool = False, with_lags: bool = True) -> DataFrame:
+    """Every frame-aggregate indicator as native window expressions over one
+    ``partitionBy(keys).orderBy(day)`` specification (one exchange, one sort).
+
+    Sliding aggregates are evaluated only where needed: completeness of a
+    frame comes from running NULL markers, so each row pays for the averages,
+    extremes and sums of its frames but not for counting them. Unused columns
+    are pruned by the optimizer when a caller selects a subset.
+    """
+    keys = list(keys)
+    if DAY not in bars.columns:
+        bars = with_day(bars)
     w = series_window(keys)
-    cols = [moving_average(w, n).alias(f"sma{n}") for n in p.sma_periods]
-    cols += [williams_r(w, p.williams_period).alias("williams_r"),
-             money_flow_index(w, p.mfi_period).alias("mfi"),
-             commodity_channel_index(w, p.cci_period, p.cci_constant).alias("cci"),
-             on_balance_volume(w, p.obv_seed).alias("obv"),
-             accumulation_distribution(w).alias("ad_line")]
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    c, h, l, v = F.col("close"), F.col("high"), F.col("low"), F.col("volume")
+    tp = typical_price()
+
+    s0 = bars.select("*", F.row_number().over(w).alias("_rn"), tp.alias("_tp"),
+                     F.lag(tp).over(w).alias("_tp_prev"), F.lag("close").over(w).alias("_close_prev"))
+    tp, tp_prev, close_prev = F.col("_tp"), F.col("_tp_prev"), F.col("_close_prev")
+    flow = tp * v
+    pos = F.when(tp > tp_prev, flow).otherwise(F.lit(0.0))
+    neg = F.when(tp < tp_prev, flow).otherwise(F.lit(0.0))
+    vol0 = F.coalesce(v, F.lit(0))
+    start = vol0 if p.obv_seed == "volume" else F.lit(0)
+    step = (F.when(F.col("_rn") == 1, start).when(c > close_prev, vol0).when(c < close_prev, -vol0)
+            .otherwise(F.lit(0)))
+    mult = F.coalesce(F.when(h != l, ((c - l) - (h - c)) / (h - l)), F.lit(0.0))
+    s1 = s0.select("*", pos.alias("_pos"), neg.alias("_neg"),
+                   F.sum(step).over(running).cast("double").alias("obv"),
+                   F.when(v.isNotNull(), F.sum(F.when(v.isNotNull(), mult * v)).over(running)).alias("ad_line"))
+    markers = {name: F.max(F.when(F.col(src).isNull(), F.col("_rn"))).over(running).alias(f"_null_{name}")
+               for name, src in (("close", "close"), ("high", "high"), ("low", "low"), ("volume", "volume"),
+                                 ("tp", "_tp"), ("pos", "_pos"), ("neg", "_neg"))}
+    s2 = s1.select("*", *markers.values())
+
+    def frame(n):
+        return w.rowsBetween(-(n - 1), 0)
+
+    cols = [F.when(_complete(n, "close"), F.avg("close").over(frame(n))).alias(f"sma{n}") for n in p.sma_periods]
+    wp = p.williams_period
+    hi = F.when(_complete(wp, "high"), F.max("high").over(frame(wp)))
+    lo = F.when(_complete(wp, "low"), F.min("low").over(frame(wp)))
+    cols.append(F.when(hi != lo, F.lit(-100.0) * (hi - c) / (hi - lo)).alias("williams_r"))
+    mp = p.mfi_period
+    ok = _complete(mp, "pos") & _complete(mp, "neg")
+    pos_sum, neg_sum = F.sum("_pos").over(frame(mp)), F.sum("_neg").over(frame(mp))
+    cols.append(F.when(ok & (neg_sum != 0), F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + pos_sum / neg_sum))
+                .alias("mfi"))
+    cp = p.cci_period
+    tps = F.collect_list("_tp").over(frame(cp))
+    mean = F.aggregate(tps, F.lit(0.0), lambda acc, x: acc + x) / cp
+    mad = F.aggregate(tps, F.lit(0.0), lambda acc, x: acc + F.abs(x - mean)) / cp
+    flat = F.array_max(tps) == F.array_min(tps)
+    cols.append(F.when(_complete(cp, "tp") & ~flat, (tp - mean) / (F.lit(p.cci_constant) * mad)).alias("cci"))
     if with_volume:
-        mean = volume_mean(w, p.volume_period)
-        cols += [mean.alias("vol_mean20"),
-                 F.coalesce(F.col("volume") > F.lit(p.surge_factor) * mean, F.lit(False)).alias("surge")]
+        vp = p.volume_period
+        vmean = F.when(_complete(vp, "volume"), F.avg("volume").over(frame(vp)))
+        cols += [vmean.alias("vol_mean20"),
+                 F.coalesce(v > F.lit(p.surge_factor) * vmean, F.lit(False)).alias("surge")]
     if with_peaks:
-        cols += [forward_peak(w, p.peak_days).alias("_peak")]
-    staged = bars.select("*", *cols)
-    lags = [F.lag(c).over(w).alias(f"{c}_prev") for c in ("williams_r", "cci", "obv", "ad_line")]
-    staged = staged.select("*", *lags)
+        cols.append(forward_peak(w, p.peak_days).alias("_peak"))
+    if with_lags:
+        cols += [F.lag("obv").over(w).alias("obv_prev"), F.lag("ad_line").over(w).alias("ad_line_prev")]
+    helpers = ["_rn", "_tp", "_tp_prev", "_close_prev", "_pos", "_neg", *[f"_null_{n}" for n in markers]]
+    s3 = s2.select("*", *cols).drop(*helpers)
+    if with_lags:
+        s3 = s3.select("*", F.lag("williams_r").over(w).alias("williams_r_prev"),
+                       F.lag("cci").over(w).alias("cci_prev"))
     if with_peaks:
-        staged = staged.select("*", *peak_columns(F.col("_peak"))).drop("_peak")
-    return staged
+        s3 = s3.select("*", *peak_columns(F.col("_peak"))).drop("_peak")
+    return s3
 
 
 def ema(values: pd.Series, alpha: float, min_periods: int = 0) -> pd.Series:
@@ -224,7 +217,7 @@ def indicators(bars: DataFrame, keys: Sequence[str] = ("ticker",), params: Indic
     keys = list(keys)
     if DAY not in bars.columns:
         bars = with_day(bars)
-    staged = _native_stage(bars, keys, params, with_peaks, with_volume) if native else bars
+    staged = native_indicators(bars, keys, params, with_peaks, with_volume) if native else bars
     out_schema = T.StructType(list(staged.schema.fields)
                               + [T.StructField(c, T.DoubleType(), True) for c in SMOOTHED])
     integer_columns = tuple(f.name for f in staged.schema.fields

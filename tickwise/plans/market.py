@@ -16,10 +16,8 @@ from tickwise.operators import history as hist
 from tickwise.operators import screening as scr
 from tickwise.operators.bars import (DAY, basket_of_source, latest_landed, merge_sources,
                                      refresh_histories)
-from tickwise.operators.indicators import (DEFAULT, INDICATOR_COLUMNS, accumulation_distribution,
-                                           commodity_channel_index, indicators, money_flow_index,
-                                           moving_average, on_balance_volume, series_window, volume_mean,
-                                           williams_r, forward_peak, peak_columns)
+from tickwise.operators.indicators import (DEFAULT, INDICATOR_COLUMNS, IndicatorParams, forward_peak,
+                                           indicators, native_indicators, peak_columns, series_window)
 from tickwise.sources import landings as ld
 from tickwise.sources.landings import parse_export_lines
 from tickwise.sources.tables import read_table
@@ -107,40 +105,37 @@ def compute_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicator_table(spark, tables_dir).select(*BAR_OUT, *INDICATOR_COLUMNS)
 
 
-def _native(spark: SparkSession, tables_dir: str, **cols) -> DataFrame:
-    bars = clean_bars(spark, tables_dir, keep_day=True)
-    return bars.select("ticker", "bar_date", *[c.alias(n) for n, c in cols.items()])
+def _native(spark: SparkSession, tables_dir: str, *cols: str, **opts) -> DataFrame:
+    """Native window indicators only (no pandas stage); unselected columns are pruned."""
+    return native_indicators(clean_bars(spark, tables_dir, keep_day=True), **opts).select("ticker", "bar_date", *cols)
 
 
 def moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = series_window(["ticker"])
-    return _native(spark, tables_dir, **{f"sma{n}": moving_average(w, n) for n in DEFAULT.sma_periods})
+    return _native(spark, tables_dir, *[f"sma{n}" for n in DEFAULT.sma_periods], with_lags=False)
 
 
 def williams_r_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _native(spark, tables_dir, williams_r=williams_r(series_window(["ticker"])))
+    return _native(spark, tables_dir, "williams_r", with_lags=False)
 
 
 def mfi_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _native(spark, tables_dir, mfi=money_flow_index(series_window(["ticker"])))
+    return _native(spark, tables_dir, "mfi", with_lags=False)
 
 
 def cci_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _native(spark, tables_dir, cci=commodity_channel_index(series_window(["ticker"])))
+    return _native(spark, tables_dir, "cci", with_lags=False)
 
 
 def obv_series(spark: SparkSession, tables_dir: str, seed: str = "volume") -> DataFrame:
-    return _native(spark, tables_dir, obv=on_balance_volume(series_window(["ticker"]), seed))
+    return _native(spark, tables_dir, "obv", p=IndicatorParams(obv_seed=seed), with_lags=False)
 
 
 def ad_line_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _native(spark, tables_dir, ad_line=accumulation_distribution(series_window(["ticker"])))
+    return _native(spark, tables_dir, "ad_line", with_lags=False)
 
 
 def volume_surge_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    mean = volume_mean(series_window(["ticker"]))
-    return _native(spark, tables_dir, vol_mean20=mean,
-                   surge=F.coalesce(F.col("volume") > 1.5 * mean, F.lit(False)))
+    return _native(spark, tables_dir, "vol_mean20", "surge", with_volume=True, with_lags=False)
 
 
 def forward_peak_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
