@@ -37,13 +37,15 @@ def _ema_cte(name: str, src: str, x: str, alpha: float) -> str:
   FROM {name} p JOIN {src} c ON c.ticker = p.ticker AND c.rn = p.rn + 1)"""
 
 
-CLEAN_BARS_CTE = """
+CLEAN_CTE = """
 clean AS (
   SELECT ticker, bar_date, close, high, low, open, volume, source_file
   FROM (SELECT *, row_number() OVER (PARTITION BY ticker, bar_date
           ORDER BY source_file, close DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
                    open DESC NULLS LAST, volume DESC NULLS LAST) AS rn_
-        FROM bar_history) t WHERE rn_ = 1),
+        FROM bar_history) t WHERE rn_ = 1)"""
+
+BARS_CTE = """
 bars AS (
   SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY bar_date) AS rn,
          (high + low + close) / 3 AS tp,
@@ -55,6 +57,8 @@ moves AS (
          CASE WHEN chg IS NULL THEN NULL WHEN chg < 0 THEN -chg ELSE 0.0 END AS loss
   FROM bars)"""
 
+CLEAN_BARS_CTE = CLEAN_CTE + "," + BARS_CTE
+
 SMOOTHED_CTE = (
     _ema_cte("ema_fast", "bars", "close", 2.0 / 13.0) + "," +
     _ema_cte("ema_slow", "bars", "close", 2.0 / 27.0) + "," +
@@ -185,6 +189,72 @@ peaked AS (
 
 BASE = "WITH RECURSIVE " + CLEAN_BARS_CTE + "," + SMOOTHED_CTE + "," + NATIVE_CTE
 
+
+def _over_series(series_sql: str) -> str:
+    """The indicator chain over another bar series: ``series_sql`` must yield a
+    CTE body with ``ticker`` (a composite series key), bar_date and values."""
+    return ("WITH RECURSIVE clean AS (" + series_sql + ")," + BARS_CTE + "," + SMOOTHED_CTE + "," + NATIVE_CTE)
+
+
+# Landed lines typed: date text with a stated offset is moved to UTC before the date is taken.
+def _num(c: str) -> str:
+    return f"CASE WHEN isfinite(try_cast(trim({c}) AS DOUBLE)) THEN try_cast(trim({c}) AS DOUBLE) END"
+
+
+LANDED_SELECT = f"""
+SELECT file_path, landed_at, line_no,
+  regexp_replace(regexp_extract(file_path, '[^/]*$'), '[.]csv$', '') AS ticker,
+  CASE WHEN regexp_matches(trim(price), '(Z|[+-][0-9][0-9]:?[0-9][0-9])$')
+       THEN CAST(try_cast(trim(price) AS TIMESTAMPTZ) AS DATE)
+       ELSE CAST(try_cast(trim(price) AS TIMESTAMP) AS DATE) END AS bar_date,
+  {_num("close")} AS close, {_num("high")} AS high, {_num("low")} AS low, {_num("open")} AS open,
+  CASE WHEN {_num("volume")} = floor({_num("volume")}) AND abs({_num("volume")}) < 9.2e18
+       THEN CAST({_num("volume")} AS BIGINT) END AS volume,
+  price, close AS close_text
+FROM bar_landings WHERE price IS NULL OR price NOT IN ('Ticker', 'Date')"""
+
+_FRESH = """
+landed AS (""" + LANDED_SELECT + """),
+fresh AS (
+  SELECT DISTINCT ticker, bar_date,
+    first_value(close IGNORE NULLS) OVER o AS close, first_value(high IGNORE NULLS) OVER o AS high,
+    first_value(low IGNORE NULLS) OVER o AS low, first_value(open IGNORE NULLS) OVER o AS open,
+    first_value(volume IGNORE NULLS) OVER o AS volume
+  FROM landed WHERE bar_date IS NOT NULL
+  WINDOW o AS (PARTITION BY ticker, bar_date ORDER BY landed_at DESC, file_path DESC, line_no DESC
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+stored AS (
+  SELECT source_file, ticker, bar_date, close, high, low, open, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_file, ticker, bar_date ORDER BY close DESC NULLS LAST,
+           high DESC NULLS LAST, low DESC NULLS LAST, open DESC NULLS LAST, volume DESC NULLS LAST) AS r_
+    FROM bar_history) t WHERE r_ = 1),
+listed AS (
+  SELECT DISTINCT h.source_file, m.basket, m.ticker
+  FROM (SELECT DISTINCT source_file FROM bar_history) h
+  JOIN basket_members m ON m.basket = regexp_extract(h.source_file, '^history/(.+)[.]csv$', 1)),
+refreshed AS (
+  SELECT source_file, ticker, bar_date,
+    coalesce(f.close, s.close) AS close, coalesce(f.high, s.high) AS high, coalesce(f.low, s.low) AS low,
+    coalesce(f.open, s.open) AS open, coalesce(f.volume, s.volume) AS volume
+  FROM stored s
+  FULL OUTER JOIN (SELECT l.source_file, f.* FROM fresh f JOIN listed l USING (ticker)) f
+    USING (source_file, ticker, bar_date))"""
+
+BASKET_SERIES = """
+  SELECT l.basket || '|' || r.ticker AS ticker, r.bar_date, r.close, r.high, r.low, r.open, r.volume,
+         r.source_file
+  FROM refreshed r JOIN (SELECT DISTINCT source_file, basket, ticker FROM listed) l USING (source_file, ticker)"""
+
+_BASKET_BASE = _over_series("SELECT * FROM (WITH" + _FRESH + BASKET_SERIES + ") q")
+
+FILE_SERIES = """
+  SELECT source_file || '|' || ticker AS ticker, bar_date, close, high, low, open, volume, source_file
+  FROM (SELECT *, row_number() OVER (PARTITION BY source_file, ticker, bar_date ORDER BY close DESC NULLS LAST,
+        high DESC NULLS LAST, low DESC NULLS LAST, open DESC NULLS LAST, volume DESC NULLS LAST) AS r_
+        FROM bar_history) t WHERE r_ = 1"""
+
+_FILE_BASE = _over_series(FILE_SERIES)
+
 GRADE = """
   count(*) AS total_picks, count_if(return_pct > 0) AS winning_picks, count_if(return_pct <= 0) AS losing_picks,
   count_if(return_pct > 0) / count(*) * 100 AS win_rate, count_if(return_pct <= 0) / count(*) * 100 AS loss_rate,
@@ -490,6 +560,118 @@ RECONCILE_DIFFERENCE_COUNTS_SQL = f"""
 SELECT found_in, count(*) AS distinct_rows, sum(table_count) AS table_rows, sum(file_count) AS file_rows
 FROM ({RECONCILE_FILE_TO_TABLE_SQL}) d GROUP BY found_in"""
 
+INGEST_BAR_EXPORTS_SQL = "SELECT * FROM (" + LANDED_SELECT + ") t"
+
+LANDING_REJECTS_SQL = """
+SELECT file_path, landed_at, line_no, ticker, price, close_text,
+  CASE WHEN bar_date IS NULL THEN 'bad_date' ELSE 'bad_close' END AS reason
+FROM (""" + LANDED_SELECT + ") t WHERE bar_date IS NULL OR close IS NULL"
+
+LATEST_LANDED_BARS_SQL = """
+SELECT ticker, bar_date, close, high, low, open, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, bar_date ORDER BY landed_at DESC, file_path DESC,
+         line_no DESC) AS r_
+  FROM (""" + LANDED_SELECT + """) t WHERE bar_date IS NOT NULL) u WHERE r_ = 1"""
+
+REFRESH_BAR_HISTORY_SQL = "WITH " + _FRESH + """
+SELECT source_file, ticker, bar_date, close, high, low, open, volume FROM refreshed"""
+
+_BASKET_LATEST = """,
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY bar_date DESC) AS r_ FROM signals) t
+  WHERE r_ = 1)"""
+
+SHORTLIST_BY_BASKET_SQL = _BASKET_BASE + _BASKET_LATEST + """
+SELECT split_part(ticker, '|', 1) AS basket, split_part(ticker, '|', 2) AS ticker, bar_date, close,
+       condition_count, tier, conditions
+FROM latest WHERE tier <> 'None'"""
+
+MULTI_BASKET_SIGNAL_CHECK_SQL = _BASKET_BASE + _BASKET_LATEST + """
+SELECT split_part(ticker, '|', 1) AS basket, split_part(ticker, '|', 2) AS ticker, bar_date,
+  CASE WHEN signal_no IS NOT NULL THEN 'Signal ' || signal_no
+       WHEN rn < 2 THEN 'Not enough data for signal check' ELSE 'None of the new signals triggered' END
+    AS signal_status
+FROM latest WHERE tier <> 'None'"""
+
+PICK_PERFORMANCE_BY_BASKET_SQL = _BASKET_BASE + PICKS_CTE + """
+SELECT split_part(ticker, '|', 1) AS basket, split_part(ticker, '|', 2) AS ticker, tier,
+       CAST(year(bar_date) AS INT) AS year, """ + GRADE + """
+FROM picks GROUP BY ticker, tier, year(bar_date)"""
+
+SIGNAL_PERFORMANCE_BY_BASKET_SQL = _BASKET_BASE + TRIGGERS_CTE.replace(
+    "  SELECT n.signal, s.ticker, 0, 0, 0.0\n  FROM starts s, (VALUES ('signal_1'), ('signal_2'), ('signal_3')) n(signal)\n"
+    "  WHERE n.signal NOT IN (SELECT signal FROM triggers))",
+    "  SELECT n.signal, s.ticker, 0, 0, 0.0\n  FROM starts s, (VALUES ('signal_1'), ('signal_2'), ('signal_3')) n(signal)\n"
+    "  WHERE NOT EXISTS (SELECT 1 FROM triggers t WHERE t.signal = n.signal\n"
+    "                    AND split_part(t.ticker, '|', 1) = split_part(s.ticker, '|', 1)))") + """
+SELECT split_part(ticker, '|', 1) AS basket, signal, split_part(ticker, '|', 2) AS ticker, total_triggers,
+       winning_triggers, win_pct
+FROM sigperf"""
+
+_BACKFILL = _FILE_BASE + """,
+merged AS (
+  SELECT * FROM (
+    SELECT split_part(ticker, '|', 2) AS tk, split_part(ticker, '|', 1) AS src, bar_date, rsi, williams_r, macd,
+           macd_signal, cci,
+           row_number() OVER (PARTITION BY split_part(ticker, '|', 2), bar_date
+                              ORDER BY split_part(ticker, '|', 1)) AS r_
+    FROM ind) t WHERE r_ = 1),
+mprev AS (
+  SELECT *, lag(rsi) OVER m AS rsi_prev, lag(williams_r) OVER m AS williams_r_prev, lag(macd) OVER m AS macd_prev
+  FROM merged WINDOW m AS (PARTITION BY tk ORDER BY bar_date)),
+backfill AS (
+  SELECT tk AS ticker, bar_date,
+    CAST(coalesce(rsi >= 55 AND rsi > rsi_prev, false) AS INT)
+      + CAST(coalesce(williams_r >= -22 AND williams_r > williams_r_prev, false) AS INT)
+      + CAST(coalesce(macd - macd_signal > 0 AND macd > macd_prev, false) AS INT) AS condition_count
+  FROM mprev),
+btiers AS (
+  SELECT ticker, bar_date, condition_count,
+    CASE condition_count WHEN 3 THEN 'Diamond Pick' WHEN 2 THEN 'Golden Pick' WHEN 1 THEN 'Silver Pick'
+         ELSE 'None' END AS tier
+  FROM backfill)"""
+
+BACKFILL_TIER_HISTORY_SQL = _BACKFILL + "\nSELECT ticker, bar_date, tier, condition_count FROM btiers"
+
+TIER_TRANSITION_COUNTS_SQL = _BACKFILL + """,
+pairs AS (SELECT ticker, lag(tier) OVER (PARTITION BY ticker ORDER BY bar_date) AS a, tier AS b FROM btiers)
+SELECT ticker,
+  count_if(a = 'None' AND b = 'Silver Pick') AS none_to_silver,
+  count_if(a = 'None' AND b = 'Golden Pick') AS none_to_golden,
+  count_if(a = 'None' AND b = 'Diamond Pick') AS none_to_diamond,
+  count_if(a = 'Silver Pick' AND b = 'Golden Pick') AS silver_to_golden,
+  count_if(a = 'Silver Pick' AND b = 'Diamond Pick') AS silver_to_diamond,
+  count_if(a = 'Golden Pick' AND b = 'Diamond Pick') AS golden_to_diamond
+FROM pairs GROUP BY ticker"""
+
+LATEST_DATE_CANDIDATES_SQL = _BACKFILL + """
+SELECT ticker, bar_date, tier FROM btiers
+WHERE bar_date = (SELECT max(bar_date) FROM btiers) AND tier <> 'None'"""
+
+HOLDINGS_REPORT_SQL = "WITH latest_h AS (" + LATEST_HOLDINGS_SNAPSHOT_SQL + "), look AS (" + \
+    LOOKBACK_CLOSES_SQL.replace("WITH ", "SELECT * FROM (WITH ", 1) + ") q" + """)
+SELECT h.account_id, h.instrument, h.quantity, h.avg_cost, h.invested, round(l.close_1, 2) AS today_close,
+  """ + ",\n  ".join(f"round(CASE WHEN l.close_{n} <> 0 THEN (l.close_1 - l.close_{n}) / l.close_{n} * 100 END, 2)"
+                     f" AS pct_{n}" for n in (2, 7, 30, 90, 180, 365)) + """,
+  CASE WHEN h.invested > 0 THEN round((l.close_1 * h.quantity - h.invested) / h.invested * 100, 2) ELSE 0.0 END
+    AS gain_pct,
+  CASE WHEN h.invested > 0 THEN printf('%.2f', round(h.invested, 2)) || '(' ||
+       printf('%.2f', round((l.close_1 * h.quantity - h.invested) / h.invested * 100, 2)) || '%)'
+       ELSE '0.0(0.0%)' END AS invested_label
+FROM latest_h h JOIN look l ON h.instrument || '.NS' = l.ticker"""
+
+CUMULATIVE_TIER_RETURNS_SQL = BASE + PICKS_CTE + """,
+daily AS (
+  SELECT bar_date,
+    coalesce(avg(CASE WHEN tier = 'Diamond Pick' THEN return_pct END), 0.0) AS diamond,
+    coalesce(avg(CASE WHEN tier = 'Golden Pick' THEN return_pct END), 0.0) AS golden,
+    coalesce(avg(CASE WHEN tier = 'Silver Pick' THEN return_pct END), 0.0) AS silver
+  FROM picks GROUP BY bar_date),
+long AS (
+  SELECT 'diamond' AS tier, bar_date, diamond AS r FROM daily UNION ALL
+  SELECT 'golden', bar_date, golden FROM daily UNION ALL SELECT 'silver', bar_date, silver FROM daily)
+SELECT tier, bar_date, exp(sum(ln(1 + r / 100)) OVER (PARTITION BY tier ORDER BY bar_date)) AS growth FROM long"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -543,4 +725,16 @@ def oracle_queries() -> dict[str, str]:
         "table_minus_file_except_all": TABLE_MINUS_FILE_EXCEPT_ALL_SQL,
         "reconcile_file_to_table": RECONCILE_FILE_TO_TABLE_SQL,
         "reconcile_difference_counts": RECONCILE_DIFFERENCE_COUNTS_SQL,
+        "ingest_bar_exports": INGEST_BAR_EXPORTS_SQL,
+        "landing_rejects": LANDING_REJECTS_SQL,
+        "latest_landed_bars": LATEST_LANDED_BARS_SQL,
+        "refresh_bar_history": REFRESH_BAR_HISTORY_SQL,
+        "shortlist_by_basket": SHORTLIST_BY_BASKET_SQL,
+        "multi_basket_signal_check": MULTI_BASKET_SIGNAL_CHECK_SQL,
+        "pick_performance_by_basket": PICK_PERFORMANCE_BY_BASKET_SQL,
+        "signal_performance_by_basket": SIGNAL_PERFORMANCE_BY_BASKET_SQL,
+        "backfill_tier_history": BACKFILL_TIER_HISTORY_SQL,
+        "tier_transition_counts": TIER_TRANSITION_COUNTS_SQL,
+        "latest_date_candidates": LATEST_DATE_CANDIDATES_SQL,
+        "holdings_report": HOLDINGS_REPORT_SQL,
     }
