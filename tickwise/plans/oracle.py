@@ -672,6 +672,40 @@ long AS (
   SELECT 'golden', bar_date, golden FROM daily UNION ALL SELECT 'silver', bar_date, silver FROM daily)
 SELECT tier, bar_date, exp(sum(ln(1 + r / 100)) OVER (PARTITION BY tier ORDER BY bar_date)) AS growth FROM long"""
 
+REPLACE_TIER_HISTORY_SQL = BASE + "\nSELECT ticker, bar_date, tier FROM tiers"
+
+PUBLISH_SHORTLIST_SERIES_SQL = BASE + _LATEST + """
+SELECT (SELECT max(bar_date) FROM bar_history) AS run_date, replace(l.tier, ' ', '_') AS tier_dir, i.ticker,
+       i.bar_date, i.close, i.sma20, i.sma50, i.sma200, i.macd, i.macd_signal, i.rsi, i.williams_r, i.mfi, i.cci,
+       i.obv, i.ad_line
+FROM ind i JOIN latest l ON l.ticker = i.ticker AND l.tier <> 'None'"""
+
+BACKTEST_RESULTS_SQL = BASE + PICKS_CTE + TRIGGERS_CTE + _LATEST + """,
+pp AS (SELECT ticker, tier, CAST(year(bar_date) AS INT) AS year, """ + GRADE + """
+       FROM picks GROUP BY ticker, tier, year(bar_date))
+SELECT (SELECT max(bar_date) FROM bar_history) AS run_date, 'Original Picks' AS metric_type, ticker, tier, year,
+       CAST(NULL AS VARCHAR) AS signal, total_picks, winning_picks, losing_picks, win_rate, loss_rate, avg_win,
+       avg_loss, avg_return, CAST(NULL AS BIGINT) AS total_triggers, CAST(NULL AS BIGINT) AS winning_triggers,
+       CAST(NULL AS DOUBLE) AS win_pct
+FROM pp WHERE ticker IN (SELECT ticker FROM latest WHERE tier <> 'None')
+UNION ALL
+SELECT (SELECT max(bar_date) FROM bar_history), 'New Signals', ticker, NULL, NULL, signal, NULL, NULL, NULL,
+       NULL, NULL, NULL, NULL, NULL, total_triggers, winning_triggers, win_pct
+FROM sigperf WHERE ticker IN (SELECT ticker FROM latest WHERE tier <> 'None')"""
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    [f"SELECT 'table' AS origin, '{c}' AS column_name, count({c}) AS non_null, "
+     f"'{t}' AS data_type FROM trade_ledger"
+     for c, t in zip(_TRADE_COLS, ("bigint", "bigint", "string", "date", "string", "bigint", "double", "string",
+                                   "string"))]
+    + [f"SELECT 'file', '{c}', count_if({c} IS NOT NULL AND {c} NOT IN ('NULL', 'null', '')), 'string' "
+       f"FROM trade_extract" for c in _TRADE_COLS])
+
+RECONCILE_DRILL_DOWN_SQL = _COUNTS + """,
+wanted AS (SELECT DISTINCT trade_id FROM k WHERE t <> f AND trade_id IS NOT NULL)
+SELECT CASE side_ WHEN 0 THEN 'table' ELSE 'file' END AS origin, """ + ", ".join(_TRADE_COLS) + """
+FROM s WHERE trade_id IN (SELECT trade_id FROM wanted)"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -737,4 +771,9 @@ def oracle_queries() -> dict[str, str]:
         "tier_transition_counts": TIER_TRANSITION_COUNTS_SQL,
         "latest_date_candidates": LATEST_DATE_CANDIDATES_SQL,
         "holdings_report": HOLDINGS_REPORT_SQL,
+        "replace_tier_history": REPLACE_TIER_HISTORY_SQL,
+        "publish_shortlist_series": PUBLISH_SHORTLIST_SERIES_SQL,
+        "backtest_results": BACKTEST_RESULTS_SQL,
+        "column_profile": COLUMN_PROFILE_SQL,
+        "reconcile_drill_down": RECONCILE_DRILL_DOWN_SQL,
     }
