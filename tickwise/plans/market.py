@@ -20,6 +20,7 @@ from tickwise.operators.indicators import (DEFAULT, INDICATOR_COLUMNS, Indicator
                                            indicators, native_indicators, peak_columns, series_window)
 from tickwise.sources import landings as ld
 from tickwise.sources.landings import parse_export_lines
+from tickwise.session import materialize
 from tickwise.sources.tables import read_table
 
 BAR_OUT = ("ticker", "bar_date", "close", "high", "low", "open", "volume")
@@ -32,8 +33,11 @@ def clean_bars(spark: SparkSession, tables_dir: str, keep_day: bool = False) ->
 
 
 def indicator_table(spark: SparkSession, tables_dir: str, with_peaks: bool = False,
-                    with_volume: bool = False) -> DataFrame:
-    return indicators(clean_bars(spark, tables_dir, keep_day=True), with_peaks=with_peaks, with_volume=with_volume)
+                    with_volume: bool = False, shared: bool = False) -> DataFrame:
+    """The indicator table of the clean bars. ``shared=True`` materializes it once
+    for jobs whose outputs branch off it (see :func:`tickwise.session.materialize`)."""
+    ind = indicators(clean_bars(spark, tables_dir, keep_day=True), with_peaks=with_peaks, with_volume=with_volume)
+    return materialize(ind) if shared else ind
 
 
 def as_date(value) -> Column:
@@ -207,7 +211,7 @@ def latest_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_signal_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ind = indicator_table(spark, tables_dir, with_volume=True)
+    ind = indicator_table(spark, tables_dir, with_volume=True, shared=True)
     return scr.latest_signal_status(ind, scr.shortlist(ind))
 
 
@@ -220,7 +224,7 @@ def publish_shortlist_series(spark: SparkSession, tables_dir: str, run_date=None
     """The full indicator series of each shortlisted ticker, filed under the run
     date and its tier folder (write with ``files.write_partitioned`` by
     ``run_date, tier_dir``)."""
-    ind = indicator_table(spark, tables_dir)
+    ind = indicator_table(spark, tables_dir, shared=True)
     run = as_date(run_date) if run_date is not None else newest_bar_date(spark, tables_dir)
     chosen = scr.shortlist(ind).select("ticker", F.replace(F.col("tier"), F.lit(" "), F.lit("_")).alias("tier_dir"))
     return ind.join(chosen, "ticker").select(
@@ -263,7 +267,7 @@ def signal_triggers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def signal_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ind = indicator_table(spark, tables_dir, with_peaks=True)
+    ind = indicator_table(spark, tables_dir, with_peaks=True, shared=True)
     return bt.signal_performance(bt.signal_triggers(ind), bt.backtest_start(ind))
 
 
@@ -285,22 +289,22 @@ def results_for(ind: DataFrame, run_date) -> DataFrame:
 
 def backtest_results(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     run = run_date if run_date is not None else newest_bar_date(spark, tables_dir)
-    return results_for(indicator_table(spark, tables_dir, with_peaks=True), run)
+    return results_for(indicator_table(spark, tables_dir, with_peaks=True, shared=True), run)
 
 
 def common_backtest_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = clean_bars(spark, tables_dir, keep_day=True)
+    clean = materialize(clean_bars(spark, tables_dir, keep_day=True))
     return bt.common_calendar(indicators(clean), clean)
 
 
 def asof_bar_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = clean_bars(spark, tables_dir, keep_day=True)
+    clean = materialize(clean_bars(spark, tables_dir, keep_day=True))
     return bt.asof_grid(bt.common_calendar(indicators(clean), clean), clean)
 
 
 def _picks_common(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = clean_bars(spark, tables_dir, keep_day=True)
-    return bt.picks_common_start(indicators(clean), clean)
+    clean = materialize(clean_bars(spark, tables_dir, keep_day=True))
+    return bt.picks_common_start(materialize(indicators(clean)), clean)
 
 
 def historical_picks_common_start(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,7 +330,7 @@ def replace_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored history stands in as every tier row with the latest date reading
     ``None``; the batch is the latest rows. (Write with
     ``files.write_history_json``.)"""
-    tiers = scr.classify(indicator_table(spark, tables_dir)).select("ticker", "bar_date", "tier")
+    tiers = materialize(scr.classify(indicator_table(spark, tables_dir)).select("ticker", "bar_date", "tier"))
     from pyspark.sql import Window
     last = F.max("bar_date").over(Window.partitionBy("ticker"))
     marked = tiers.withColumn("_is_last", F.col("bar_date") == last)
@@ -345,12 +349,12 @@ def tier_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_date_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hist.latest_date_candidates(backfill_tier_history(spark, tables_dir))
+    return hist.latest_date_candidates(materialize(backfill_tier_history(spark, tables_dir)))
 
 
 def _context(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    tiers = backfill_tier_history(spark, tables_dir)
-    ind = indicator_table(spark, tables_dir, with_peaks=True)
+    tiers = materialize(backfill_tier_history(spark, tables_dir))
+    ind = indicator_table(spark, tables_dir, with_peaks=True, shared=True)
     run = run_date if run_date is not None else newest_bar_date(spark, tables_dir)
     return hist.candidate_context(hist.latest_date_candidates(tiers), hist.tier_transitions(tiers),
                                   hist.latest_indicator_rows(ind), results_for(ind, run), run)
@@ -398,8 +402,9 @@ def refresh_bar_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 BASKET_KEYS = ("basket", "ticker")
 
 
-def _basket_indicators(spark: SparkSession, tables_dir: str, **opts) -> DataFrame:
-    return indicators(basket_bars(spark, tables_dir), BASKET_KEYS, **opts)
+def _basket_indicators(spark: SparkSession, tables_dir: str, shared: bool = False, **opts) -> DataFrame:
+    ind = indicators(basket_bars(spark, tables_dir), BASKET_KEYS, **opts)
+    return materialize(ind) if shared else ind
 
 
 def shortlist_by_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,7 +413,7 @@ def shortlist_by_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def multi_basket_signal_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ind = _basket_indicators(spark, tables_dir, with_volume=True)
+    ind = _basket_indicators(spark, tables_dir, with_volume=True, shared=True)
     return scr.latest_signal_status(ind, scr.shortlist(ind, BASKET_KEYS), BASKET_KEYS)
 
 
@@ -418,7 +423,7 @@ def pick_performance_by_basket(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def signal_performance_by_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ind = _basket_indicators(spark, tables_dir, with_peaks=True)
+    ind = _basket_indicators(spark, tables_dir, with_peaks=True, shared=True)
     perf = bt.signal_performance(bt.signal_triggers(ind, BASKET_KEYS), bt.backtest_start(ind, BASKET_KEYS),
                                  BASKET_KEYS)
     return perf.select("basket", "signal", "ticker", "total_triggers", "winning_triggers", "win_pct")
