@@ -118,3 +118,22 @@ def refresh_histories(history: DataFrame, landed: DataFrame, members: DataFrame)
     listed = members.select("basket", "ticker").distinct().join(files, "basket").drop("basket")
     fresh = unwrap_latest(latest_non_null_landed(landed)).join(listed, "ticker")
     return upsert_bars(stored, fresh, ["source_file", "ticker", "bar_date"])
+
+
+def filter_universe(bars: DataFrame, tickers: DataFrame, ticker_col: str = "ticker") -> DataFrame:
+    """Bars of the listed tickers only (a semi-join; adaptive execution broadcasts
+    the list when its measured size is small)."""
+    return bars.join(tickers.select(F.col(ticker_col).alias("ticker")).distinct(), "ticker", "left_semi")
+
+
+def union_dedup(sources: Sequence[DataFrame], keys: Sequence[str] = ("ticker", "bar_date")) -> DataFrame:
+    """Concatenate histories; per key the row of the earliest source in the list
+    wins (repeats within that source reduce to the largest values)."""
+    keys = list(keys)
+    tagged = None
+    for i, df in enumerate(sources):
+        part = df.withColumn("_priority", F.lit(i))
+        tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
+    w = Window.partitionBy(*keys).orderBy(F.col("_priority"), *_largest_values_first())
+    return (tagged.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+            .drop("_rank", "_priority"))

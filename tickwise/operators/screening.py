@@ -180,3 +180,14 @@ def indicator_zones(ind: DataFrame) -> DataFrame:
         _zone("williams_r", -20, -80).alias("wr_zone"),
         _zone("cci", 200, -200).alias("cci_zone"),
         F.when(macd > 0, "positive").when(macd < 0, "negative").when(macd == 0, "zero").alias("macd_zone"))
+
+
+def restrict_to_shortlist(df: DataFrame, chosen: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
+    """Rows of the shortlisted series only (semi-join on the series keys)."""
+    return df.join(chosen.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def order_series(df: DataFrame, keys: Sequence[str] = ("ticker",), limit: int | None = None) -> DataFrame:
+    """Output ordering by series and date, with an optional preview limit."""
+    out = df.orderBy(*keys, "bar_date")
+    return out.limit(limit) if limit else out

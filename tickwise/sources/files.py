@@ -32,10 +32,22 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
     schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     if missing_ok and not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = (spark.read.option("header", "true").option("enforceSchema", "false")
-           .schema(text).csv(path))
-    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    # Without a schema every column is text, named by the file's header line.
+    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    return raw.select(*[_lenient(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _lenient(c, dtype):
+    """Text to ``dtype`` with the bar rules: whole numbers may read ``12000.0``,
+    ``nan`` is NULL, dates with a UTC offset are moved to UTC first."""
+    from tickwise.functions.parsing import to_double, to_utc_date, to_whole_long
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        return to_whole_long(c).cast(dtype)
+    if isinstance(dtype, T.DoubleType):
+        return to_double(c)
+    if isinstance(dtype, T.DateType):
+        return to_utc_date(c)
+    return c.try_cast(dtype)
 
 
 def read_with_format(spark: SparkSession, path: str, columns: Sequence[str],

@@ -19,3 +19,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def read_table_like(spark: SparkSession, table, columns) -> DataFrame:
+    """Scan only ``columns`` of a table (a catalog name, a path, or a DataFrame),
+    in the file's column order, so column pruning reaches the scan."""
+    if isinstance(table, DataFrame):
+        df = table
+    elif os.path.sep in str(table) or str(table).endswith(".parquet"):
+        df = spark.read.parquet(str(table))
+    else:
+        df = spark.table(str(table))
+    return df.select(*columns)
