@@ -76,8 +76,10 @@ def single_versions(raw: DataFrame, keys: Sequence[str] = ("customer_id",),
                     ts: str = "load_timestamp") -> DataFrame:
     """Keys loaded exactly once, as current open rows."""
     keys = list(keys)
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    return (raw.withColumn("_n", n).where(F.col("_n") == 1).drop("_n")
+    # A grouped count combines map-side, so a key with very many versions is
+    # never buffered whole in one window partition.
+    once = raw.groupBy(*keys).count().where(F.col("count") == 1).select(*keys)
+    return (raw.join(once, keys, "left_semi")
             .select(*raw.columns, F.to_date(F.col(ts)).alias("start_date"),
                     F.lit(None).cast("date").alias("end_date"), F.lit(True).alias("is_current")))
 
