@@ -15,8 +15,9 @@ def strip_outer_space(c: Column) -> Column:
 
 
 def two_places(c: Column) -> Column:
-    """A number written with exactly two decimals, rounded half away from zero."""
-    return F.format_string("%.2f", F.round(c, 2))
+    """A number written with exactly two decimals, rounded half away from zero;
+    NULL stays NULL (``format_string`` alone would print a cut-off ``nu``)."""
+    return F.when(c.isNotNull(), F.format_string("%.2f", F.round(c, 2)))
 
 
 def two_places_or_na(c: Column) -> Column:
