@@ -16,8 +16,11 @@ def strip_outer_space(c: Column) -> Column:
 
 def two_places(c: Column) -> Column:
     """A number written with exactly two decimals, rounded half away from zero;
-    NULL stays NULL (``format_string`` alone would print a cut-off ``nu``)."""
-    return F.when(c.isNotNull(), F.format_string("%.2f", F.round(c, 2)))
+    NULL stays NULL (``format_string`` alone would print a cut-off ``nu``).
+
+    The value is first rounded to 10 places, so binary noise on a decimal tie
+    (a mean of cent prices that is exactly x.xx5) cannot flip the rounding."""
+    return F.when(c.isNotNull(), F.format_string("%.2f", F.round(F.round(c, 10), 2)))
 
 
 def two_places_or_na(c: Column) -> Column:

@@ -37,13 +37,14 @@ def _ema_cte(name: str, src: str, x: str, alpha: float) -> str:
   FROM {name} p JOIN {src} c ON c.ticker = p.ticker AND c.rn = p.rn + 1)"""
 
 
-CLEAN_CTE = """
-clean AS (
+CLEAN_SELECT = """
   SELECT ticker, bar_date, close, high, low, open, volume, source_file
   FROM (SELECT *, row_number() OVER (PARTITION BY ticker, bar_date
           ORDER BY source_file, close DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
                    open DESC NULLS LAST, volume DESC NULLS LAST) AS rn_
-        FROM bar_history) t WHERE rn_ = 1)"""
+        FROM bar_history) t WHERE rn_ = 1"""
+
+CLEAN_CTE = "\nclean AS (" + CLEAN_SELECT + ")"
 
 BARS_CTE = """
 bars AS (
@@ -706,6 +707,91 @@ wanted AS (SELECT DISTINCT trade_id FROM k WHERE t <> f AND trade_id IS NOT NULL
 SELECT CASE side_ WHEN 0 THEN 'table' ELSE 'file' END AS origin, """ + ", ".join(_TRADE_COLS) + """
 FROM s WHERE trade_id IN (SELECT trade_id FROM wanted)"""
 
+# Clean series keyed 'CLEAN|ticker' and per-file series keyed 'file|ticker' share one indicator chain.
+_BOTH_SERIES = ("SELECT 'CLEAN|' || ticker AS ticker, bar_date, close, high, low, open, volume, source_file FROM ("
+                + CLEAN_SELECT + ") c UNION ALL " + FILE_SERIES)
+
+_SCOPED_TRIGGERS = TRIGGERS_CTE.replace(
+    "  WHERE n.signal NOT IN (SELECT signal FROM triggers))",
+    "  WHERE NOT EXISTS (SELECT 1 FROM triggers t WHERE t.signal = n.signal\n"
+    "                    AND split_part(t.ticker, '|', 1) = split_part(s.ticker, '|', 1)))")
+
+_CONTEXT = _over_series(_BOTH_SERIES) + PICKS_CTE + _SCOPED_TRIGGERS + _LATEST + """,
+shortlisted AS (SELECT ticker FROM latest WHERE tier <> 'None' AND ticker LIKE 'CLEAN|%'),
+pp AS (
+  SELECT split_part(ticker, '|', 2) AS tk, tier AS r_tier, CAST(year(bar_date) AS INT) AS year, """ + GRADE + """
+  FROM picks WHERE ticker IN (SELECT ticker FROM shortlisted) GROUP BY ticker, tier, year(bar_date)),
+merged AS (
+  SELECT * FROM (
+    SELECT split_part(ticker, '|', 2) AS tk, bar_date, rsi, williams_r, macd, macd_signal,
+           row_number() OVER (PARTITION BY split_part(ticker, '|', 2), bar_date
+                              ORDER BY split_part(ticker, '|', 1)) AS r_
+    FROM ind WHERE ticker NOT LIKE 'CLEAN|%') t WHERE r_ = 1),
+mprev AS (
+  SELECT *, lag(rsi) OVER m AS rsi_prev, lag(williams_r) OVER m AS williams_r_prev, lag(macd) OVER m AS macd_prev
+  FROM merged WINDOW m AS (PARTITION BY tk ORDER BY bar_date)),
+btiers AS (
+  SELECT tk AS ticker, bar_date,
+    CASE CAST(coalesce(rsi >= 55 AND rsi > rsi_prev, false) AS INT)
+         + CAST(coalesce(williams_r >= -22 AND williams_r > williams_r_prev, false) AS INT)
+         + CAST(coalesce(macd - macd_signal > 0 AND macd > macd_prev, false) AS INT)
+      WHEN 3 THEN 'Diamond Pick' WHEN 2 THEN 'Golden Pick' WHEN 1 THEN 'Silver Pick' ELSE 'None' END AS tier
+  FROM mprev),
+cands AS (SELECT ticker, tier FROM btiers WHERE bar_date = (SELECT max(bar_date) FROM btiers) AND tier <> 'None'),
+pairs AS (SELECT ticker, lag(tier) OVER (PARTITION BY ticker ORDER BY bar_date) AS a, tier AS b FROM btiers),
+trans AS (
+  SELECT ticker,
+    count_if(a = 'None' AND b = 'Silver Pick') AS none_to_silver, count_if(a = 'None' AND b = 'Golden Pick') AS none_to_golden,
+    count_if(a = 'None' AND b = 'Diamond Pick') AS none_to_diamond,
+    count_if(a = 'Silver Pick' AND b = 'Golden Pick') AS silver_to_golden,
+    count_if(a = 'Silver Pick' AND b = 'Diamond Pick') AS silver_to_diamond,
+    count_if(a = 'Golden Pick' AND b = 'Diamond Pick') AS golden_to_diamond
+  FROM pairs GROUP BY ticker),
+newest AS (
+  SELECT split_part(ticker, '|', 2) AS tk, close, rsi, macd, williams_r, sma20, sma50, sma200, ad_line, ad_line_prev
+  FROM latest WHERE ticker LIKE 'CLEAN|%'),
+chosen AS (
+  SELECT * FROM (
+    SELECT c.ticker, p.win_rate, p.avg_win,
+           row_number() OVER (PARTITION BY c.ticker ORDER BY (p.r_tier = c.tier) DESC, p.year DESC, p.r_tier) AS r_
+    FROM cands c JOIN pp p ON p.tk = c.ticker) t WHERE r_ = 1),
+context AS (
+  SELECT c.ticker, c.tier, t.none_to_silver, t.none_to_golden, t.none_to_diamond, t.silver_to_golden,
+         t.silver_to_diamond, t.golden_to_diamond, n.close, n.rsi, n.macd, n.williams_r, n.sma20, n.sma50,
+         n.sma200, n.ad_line, n.ad_line_prev, n.tk IS NOT NULL AS has_ind, h.win_rate, h.avg_win,
+         h.ticker IS NOT NULL AS has_result
+  FROM cands c LEFT JOIN trans t USING (ticker) LEFT JOIN newest n ON n.tk = c.ticker
+       LEFT JOIN chosen h ON h.ticker = c.ticker)"""
+
+CANDIDATE_CONTEXT_SQL = _CONTEXT + """
+SELECT ticker, tier, none_to_silver, none_to_golden, none_to_diamond, silver_to_golden, silver_to_diamond,
+       golden_to_diamond, close, rsi, macd, williams_r, sma20, sma50, sma200, ad_line, win_rate, avg_win
+FROM context"""
+
+CANDIDATE_SCREEN_FLAGS_SQL = _CONTEXT + """
+SELECT ticker, tier, coalesce(tier = 'Diamond Pick' AND williams_r > -20, false) AS reject,
+  coalesce(tier IN ('Silver Pick', 'Golden Pick') AND win_rate > 60
+           AND coalesce(none_to_silver, 0) + coalesce(none_to_golden, 0) + coalesce(none_to_diamond, 0)
+               + coalesce(silver_to_golden, 0) + coalesce(silver_to_diamond, 0) + coalesce(golden_to_diamond, 0) > 0
+           AND close > sma200 AND ad_line > ad_line_prev, false) AS favour
+FROM context"""
+
+
+def _two(c: str) -> str:
+    return f"coalesce(printf('%.2f', round(CAST({c} AS DECIMAL(38, 10)), 2)), 'N/A')"
+
+
+CANDIDATE_BRIEFING_SQL = _CONTEXT + """
+SELECT ticker, tier AS category,
+  CASE WHEN has_ind THEN 'Price: ' || """ + _two("close") + " || ', RSI: ' || " + _two("rsi") + \
+    " || ', MACD: ' || " + _two("macd") + " || ', WM%R: ' || " + _two("williams_r") + \
+    " || ', SMA20: ' || " + _two("sma20") + " || ', SMA50: ' || " + _two("sma50") + \
+    " || ', SMA200: ' || " + _two("sma200") + " || ', A/D Line: ' || " + _two("ad_line") + """ ELSE 'N/A' END
+    AS indicators,
+  CASE WHEN has_result THEN 'Win Rate: ' || """ + _two("win_rate") + " || '%, Avg Win Return: ' || " + \
+    _two("avg_win") + """ || '%' ELSE 'N/A' END AS backtest
+FROM context"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -776,4 +862,7 @@ def oracle_queries() -> dict[str, str]:
         "backtest_results": BACKTEST_RESULTS_SQL,
         "column_profile": COLUMN_PROFILE_SQL,
         "reconcile_drill_down": RECONCILE_DRILL_DOWN_SQL,
+        "candidate_context": CANDIDATE_CONTEXT_SQL,
+        "candidate_screen_flags": CANDIDATE_SCREEN_FLAGS_SQL,
+        "candidate_briefing": CANDIDATE_BRIEFING_SQL,
     }
