@@ -60,3 +60,21 @@ def test_daily_run_shortlist_matches_the_job(spark, data_root):
     assert set(out.signals.columns) == {"ticker", "bar_date", "signal_status"}
     assert out.tier_batch.count() == out.indicators.select("ticker").distinct().count()
     assert latest_shortlist(spark, tables).count() >= 0
+
+
+def test_profile_history_total_and_groups(spark):
+    from tickwise.operators.bars import profile_history
+    df = spark.createDataFrame([("f1", "A", dt.date(2024, 1, 1)), ("f1", "A", dt.date(2024, 1, 1)),
+                                ("f2", "B", dt.date(2024, 1, 5))], "source_file string, ticker string, bar_date date")
+    got = {r.source_file: (r.rows, r.tickers, r.first_date, r.last_date)
+           for r in profile_history(df, ["source_file"]).collect()}
+    assert got[None] == (3, 2, dt.date(2024, 1, 1), dt.date(2024, 1, 5)) and got["f1"][:2] == (2, 1)
+    assert profile_history(df).first().rows == 3
+
+
+def test_lookback_return_labels(spark):
+    from tickwise.operators.portfolio import lookback_returns
+    df = spark.createDataFrame([(110.0, 100.0, 0.0)], "close_1 double, close_2 double, close_7 double")
+    r = lookback_returns(df, (2, 7)).first()
+    assert r.pct_2 == 10.0 and r.label_2 == "100.00(10.00%)"
+    assert r.pct_7 is None and r.label_7 is None

@@ -137,3 +137,11 @@ def union_dedup(sources: Sequence[DataFrame], keys: Sequence[str] = ("ticker", "
     w = Window.partitionBy(*keys).orderBy(F.col("_priority"), *_largest_values_first())
     return (tagged.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
             .drop("_rank", "_priority"))
+
+
+def profile_history(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows (repeats included), distinct tickers and date range, per ``by`` group
+    plus a total row (``by`` columns NULL), in one rollup pass."""
+    grouped = bars.rollup(*by) if by else bars.groupBy()
+    return grouped.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("ticker").alias("tickers"),
+                       F.min("bar_date").alias("first_date"), F.max("bar_date").alias("last_date"))

@@ -28,6 +28,21 @@ def lookback_closes(bars: DataFrame, lookbacks: Sequence[int] = LOOKBACKS) -> Da
     return out.where(F.col("_depth") >= deepest).drop("_depth")
 
 
+def lookback_returns(lookbacks: DataFrame, horizons: Sequence[int] = LOOKBACKS[1:]) -> DataFrame:
+    """Per horizon n, the return from the n-th close back to the latest close in
+    percent (two places, NULL when the past close is 0) and its label
+    ``past(pct%)`` with both numbers written to two places."""
+    latest = F.col("close_1")
+    cols = {}
+    for n in horizons:
+        past = F.col(f"close_{n}")
+        pct = F.round(F.try_divide(latest - past, past) * 100, 2)
+        cols[f"pct_{n}"] = pct
+        cols[f"label_{n}"] = F.when(pct.isNotNull(), F.concat(two_places(past), F.lit("("), two_places(pct),
+                                                             F.lit("%)")))
+    return lookbacks.withColumns(cols)
+
+
 def latest_snapshot(holdings: DataFrame, by: str = "account_id", name_col: str = "file_name") -> DataFrame:
     """Rows of each account's file whose name sorts last. The per-account
     maximum is a small aggregate joined back, so an account with very many
@@ -44,8 +59,9 @@ def holdings_report(positions: DataFrame, lookbacks: DataFrame) -> DataFrame:
     joined = positions.join(lookbacks.withColumnRenamed("ticker", "_symbol"),
                             F.concat(F.col("instrument"), F.lit(EXCHANGE_SUFFIX)) == F.col("_symbol"))
     latest = F.col("close_1")
-    pct = {f"pct_{n}": F.round(F.try_divide(latest - F.col(f"close_{n}"), F.col(f"close_{n}")) * 100, 2)
-           for n in (2, 7, 30, 90, 180, 365)}
+    horizons = (2, 7, 30, 90, 180, 365)
+    joined = lookback_returns(joined, horizons)
+    pct = {f"pct_{n}": F.col(f"pct_{n}") for n in horizons}
     invested = F.col("invested")
     gain = F.when(invested > 0, F.round((latest * F.col("quantity") - invested) / invested * 100, 2)) \
         .otherwise(F.lit(0.0))

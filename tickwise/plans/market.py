@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import backtest as bt
 from tickwise.operators import history as hist
 from tickwise.operators import screening as scr
-from tickwise.operators.bars import (DAY, basket_of_source, latest_landed, merge_sources,
+from tickwise.operators.bars import (DAY, basket_of_source, latest_landed, merge_sources, profile_history,
                                      refresh_histories)
 from tickwise.operators.indicators import (DEFAULT, INDICATOR_COLUMNS, IndicatorParams, forward_peak,
                                            indicators, native_indicators, peak_columns, series_window)
@@ -75,10 +75,7 @@ def merge_history_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bar_history_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct tickers and date range per history file, plus a total row."""
-    h = read_table(spark, tables_dir, "bar_history")
-    return h.rollup("source_file").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("ticker").alias("tickers"),
-        F.min("bar_date").alias("first_date"), F.max("bar_date").alias("last_date"))
+    return profile_history(read_table(spark, tables_dir, "bar_history"), ["source_file"])
 
 
 def basket_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
