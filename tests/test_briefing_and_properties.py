@@ -21,6 +21,7 @@ def _ctx(spark, rows):
 
 
 def test_briefing_lines(spark):
+    # made-up candidates and indicator values for the test
     rows = [("A.NS", "Golden Pick", 1, 0, 0, 0, 0, 0, 101.005, 61.234, -0.5, -15.0, 100.0, 99.0, 90.0, 12345.675,
              12000.0, True, 66.666, 2.5, True),
             ("B.NS", "Silver Pick", None, None, None, None, None, None, None, None, None, None, None, None, None,

@@ -45,6 +45,7 @@ SILVER = RAW + ", start_date date, end_date date, is_current boolean"
 
 
 def _loads(spark):
+    # made-up customer rows for the test
     rows = [(1, "Ann", "1 Road", None, dt.datetime(2024, 1, 1, 9)),
             (1, "Ann", "2 Road", None, dt.datetime(2024, 1, 10, 9)),
             (1, "Ann", "3 Road", None, dt.datetime(2024, 1, 20, 9))]
@@ -52,6 +53,7 @@ def _loads(spark):
 
 
 def _silver(spark):
+    # made-up current dimension row for the test
     return spark.createDataFrame([(1, "Ann", "3 Road", None, dt.datetime(2024, 1, 20, 9), dt.date(2024, 1, 20),
                                    None, True)], SILVER)
 
