@@ -121,3 +121,11 @@ def test_holdings_labels(spark):
     assert rows[0].gain_pct == 10.0 and rows[0].invested_label == "1000.00(10.00%)" and rows[0].pct_2 == 10.0
     assert rows[0].pct_365 is None
     assert rows[1].gain_pct == 0.0 and rows[1].invested_label == "0.0(0.0%)"
+
+
+def test_except_all_chunks_large_repeats(spark):
+    rows = [("r",)] * 25_003 + [("s",)]
+    table = spark.createDataFrame(rows, "v string")
+    file = spark.createDataFrame([("r",), ("r",), ("r",)], "v string")
+    got = rc.table_minus_file(table, file, ["v"], mode="except_all").groupBy("v").count().collect()
+    assert {r.v: r["count"] for r in got} == {"r": 25_000, "s": 1}

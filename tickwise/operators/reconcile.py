@@ -68,12 +68,24 @@ def table_minus_file(table: DataFrame, file: DataFrame, columns: Sequence[str],
     if mode == "subtract":
         return counts.where((t >= 1) & (f == 0)).select(*columns)
     if mode == "except_all":
-        extra = counts.where(t > f).withColumn("_n", (t - f).cast("int"))
-        return extra.select(*columns, F.explode(F.array_repeat(F.lit(1), F.col("_n"))).alias("_copy")) \
-            .select(*columns)
+        return _repeat(counts.where(t > f).withColumn("_n", t - f), columns)
     raise ValueError(f"unknown mode {mode!r}")
 
 
+_CHUNK = 10_000  # copies generated per row of the second explode
+
+
+def _repeat(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row ``_n`` times. Copies are generated in chunks of at most
+    ``_CHUNK``, so a row repeated millions of times never becomes one huge
+    array inside one task."""
+    n = F.col("_n")
+    parts = df.select(*columns, n, F.explode(F.sequence(F.lit(0), ((n - 1) / _CHUNK).cast("bigint")))
+                      .alias("_part"))
+    size = F.least(F.lit(_CHUNK).cast("bigint"), n - F.col("_part") * _CHUNK).cast("int")
+    return parts.select(*columns, F.explode(F.array_repeat(F.lit(1), size)).alias("_copy")).select(*columns)
+
+
 def reconcile(table: DataFrame, file: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct rows whose counts differ, with the counts and where they were found."""
     columns = list(columns)
