@@ -129,3 +129,26 @@ def test_except_all_chunks_large_repeats(spark):
     file = spark.createDataFrame([("r",), ("r",), ("r",)], "v string")
     got = rc.table_minus_file(table, file, ["v"], mode="except_all").groupBy("v").count().collect()
     assert {r.v: r["count"] for r in got} == {"r": 25_000, "s": 1}
+
+
+def test_publish_scd2_commits_a_snapshot(spark, scratch):
+    import os
+    from tickwise.plans.upkeep import publish_scd2
+    from tickwise.sources.files import read_current_snapshot
+    path, status = publish_scd2(_loads(spark), _silver(spark), os.path.join(scratch, "dim"))
+    assert status == "Dynamic SCD Type 2 Load Completed" and os.path.exists(os.path.join(path, "_SUCCESS"))
+    assert read_current_snapshot(spark, os.path.join(scratch, "dim")).count() == 3
+
+
+def test_reconcile_delivery_reads_declared_format(spark, scratch):
+    import os
+    from tickwise.plans.upkeep import reconcile_delivery
+    table = spark.createDataFrame([(1, "x"), (2, "y"), (2, "y")], "id bigint, v string")
+    path = os.path.join(scratch, "delivery.txt")
+    with open(path, "w") as fh:  # made-up delivered file for the test
+        fh.write("id;v\n1; x\n2;y\n3;NULL\n")
+    out = reconcile_delivery(spark, table, path, {"delimiter": ";", "header": True})
+    diffs = {(r.id, r.v): (r.table_count, r.file_count, r.found_in) for r in out["differences"].collect()}
+    assert diffs == {("2", "y"): (2, 1, "both"), ("3", None): (0, 1, "file_only")}
+    assert {r.found_in for r in out["counts"].collect()} == {"both", "file_only"}
+    assert out["profile"].count() == 4

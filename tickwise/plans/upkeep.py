@@ -112,3 +112,31 @@ def reconcile_difference_counts(spark: SparkSession, tables_dir: str) -> DataFra
     """How many distinct rows differ, and how many copies each side holds, per ``found_in``."""
     t, f = _pair(spark, tables_dir)
     return rc.difference_summary(rc.reconcile(t, f, TRADE_COLUMNS))
+
+
+def publish_scd2(raw: DataFrame, silver: DataFrame, target_root: str, mode: str = "standard",
+                 keys=DIM_KEYS, ts: str = DIM_TS) -> tuple[str, str]:
+    """Convert and write the dimension as a new snapshot in one commit (the
+    writer's success marker); returns the snapshot path and the status text."""
+    from tickwise.sources.files import write_snapshot
+    if mode == "compat":
+        rows, status = scd.scd2_compat(raw, silver, keys, ts)
+    else:
+        rows, status = scd.scd2_standard(raw, silver, keys, ts), scd.STATUS_DONE
+    return write_snapshot(rows, target_root), status
+
+
+def reconcile_delivery(spark: SparkSession, table: DataFrame, file_path: str, options=None,
+                       columns=None) -> dict[str, DataFrame]:
+    """Reconcile a delivered file against a table: the file is read as text with
+    the declared format options, only the file's columns of the table are
+    scanned, and the result holds the differing rows, their counts per side
+    and the column profile of both sides."""
+    from tickwise.sources.files import read_with_format
+    from tickwise.sources.tables import read_table_like
+    columns = list(columns or table.columns)
+    file = read_with_format(spark, file_path, columns, options)
+    side = read_table_like(spark, table, columns)
+    differences = rc.reconcile(side, file, columns)
+    return {"differences": differences, "counts": rc.difference_summary(differences),
+            "profile": rc.column_profile(side, file)}
