@@ -669,9 +669,14 @@ daily AS (
     coalesce(avg(CASE WHEN tier = 'Silver Pick' THEN return_pct END), 0.0) AS silver
   FROM picks GROUP BY bar_date),
 long AS (
-  SELECT 'diamond' AS tier, bar_date, diamond AS r FROM daily UNION ALL
-  SELECT 'golden', bar_date, golden FROM daily UNION ALL SELECT 'silver', bar_date, silver FROM daily)
-SELECT tier, bar_date, exp(sum(ln(1 + r / 100)) OVER (PARTITION BY tier ORDER BY bar_date)) AS growth FROM long"""
+  SELECT tier, bar_date, r, row_number() OVER (PARTITION BY tier ORDER BY bar_date) AS k FROM (
+    SELECT 'diamond' AS tier, bar_date, diamond AS r FROM daily UNION ALL
+    SELECT 'golden', bar_date, golden FROM daily UNION ALL SELECT 'silver', bar_date, silver FROM daily) u),
+growth(tier, k, bar_date, g) AS (
+  SELECT tier, k, bar_date, 1 + r / 100 FROM long WHERE k = 1
+  UNION ALL
+  SELECT c.tier, c.k, c.bar_date, p.g * (1 + c.r / 100) FROM growth p JOIN long c ON c.tier = p.tier AND c.k = p.k + 1)
+SELECT tier, bar_date, g AS growth FROM growth"""
 
 REPLACE_TIER_HISTORY_SQL = BASE + "\nSELECT ticker, bar_date, tier FROM tiers"
 
@@ -865,4 +870,5 @@ def oracle_queries() -> dict[str, str]:
         "candidate_context": CANDIDATE_CONTEXT_SQL,
         "candidate_screen_flags": CANDIDATE_SCREEN_FLAGS_SQL,
         "candidate_briefing": CANDIDATE_BRIEFING_SQL,
+        "cumulative_tier_returns": CUMULATIVE_TIER_RETURNS_SQL,
     }
