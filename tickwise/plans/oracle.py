@@ -797,6 +797,17 @@ SELECT ticker, tier AS category,
     _two("avg_win") + """ || '%' ELSE 'N/A' END AS backtest
 FROM context"""
 
+# The streaming refresh ends where the batch upsert over all landings does.
+INCREMENTAL_BAR_REFRESH_SQL = REFRESH_BAR_HISTORY_SQL
+
+STREAMING_TIER_REFRESH_SQL = _over_series(
+    "SELECT * FROM (WITH" + _FRESH + """
+  SELECT source_file || '|' || ticker AS ticker, bar_date, close, high, low, open, volume, source_file
+  FROM refreshed) q""") + """
+SELECT split_part(ticker, '|', 1) AS source_file, split_part(ticker, '|', 2) AS ticker, bar_date, condition_count,
+       tier
+FROM tiers"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -871,4 +882,6 @@ def oracle_queries() -> dict[str, str]:
         "candidate_screen_flags": CANDIDATE_SCREEN_FLAGS_SQL,
         "candidate_briefing": CANDIDATE_BRIEFING_SQL,
         "cumulative_tier_returns": CUMULATIVE_TIER_RETURNS_SQL,
+        "incremental_bar_refresh": INCREMENTAL_BAR_REFRESH_SQL,
+        "streaming_tier_refresh": STREAMING_TIER_REFRESH_SQL,
     }
