@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +44,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def work_folder(spark: SparkSession) -> str:
+    """The shared checkpoint folder for tables that later steps read again.
+
+    Where none is set, as on a single machine, a new temporary folder becomes the checkpoint folder.
+    """
+    if not checkpoint_dir(spark):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickwise-"))
+    return checkpoint_dir(spark)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Persist a table that several outputs read.
 

@@ -10,9 +10,12 @@ BAR_COLUMNS = ("close", "high", "low", "open", "volume")
 
 
 def table_path(tables_dir: str, name: str) -> str:
-    """Path of table ``name`` under ``tables_dir``; both ``name.parquet`` and ``name/`` work."""
+    """Path of table ``name`` under ``tables_dir``; both ``name.parquet`` and ``name/`` work.
+
+    A folder in a store that only Spark reads (``scheme://``) holds ``name.parquet``.
+    """
     single = os.path.join(tables_dir, f"{name}.parquet")
-    if tables_dir.startswith(("s3", "gs", "hdfs", "abfs")) or os.path.exists(single):
+    if "://" in tables_dir or os.path.exists(single):
         return single
     return os.path.join(tables_dir, name)
 
