@@ -167,10 +167,12 @@ def mix_documents(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
     begins = F.expr(f"CASE WHEN start = lag(start + words) over ({by_place}) THEN 0 ELSE 1 END")
     stretches = (pieces.withColumn("begins", begins).withColumn("stretch", F.expr(f"sum(begins) over ({by_place})"))
                  .groupBy("doc_id", "source", "size", "pass", "stretch")
-                 .agg(F.min("start").alias("__start"), F.sum("words").alias("__words")))
-    same = (docs["doc_id"].eqNullSafe(stretches["doc_id"]) & docs["source"].eqNullSafe(stretches["source"])
-            & (sized["__size"] == stretches["size"]))
+                 .agg(F.min("start").alias("__start"), F.sum("words").alias("__words"))
+                 .select(F.col("doc_id").alias("__doc"), F.col("source").alias("__source"), F.col("size").alias("__all"),
+                         "__start", "__words"))
+    same = (F.col("doc_id").eqNullSafe(F.col("__doc")) & F.col("source").eqNullSafe(F.col("__source"))
+            & (F.col("__size") == F.col("__all")))
     part = F.when(F.col("__words") == F.col("__size"), F.col("text")).otherwise(
         word_slice(F.col("text"), F.col("__start"), F.col("__words")))
-    return (sized.join(stretches.drop("pass", "stretch"), same).drop(stretches["doc_id"]).drop(stretches["source"])
-            .withColumn("text", part).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    return (sized.join(stretches, same).withColumn("text", part)
+            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
