@@ -22,6 +22,7 @@ UNIT_END = re.compile(r"(?<=\n)|(?<=[.!?]\s)")
 SHORT = 3           # units of so few words are not looked up; they go or stay with the units around them
 MIN_WORDS = 25
 NO_ID = (1 << 63) - 1
+TEXTS = 500         # texts whose digests are held at once
 
 
 def text_units(text: str | None) -> list[str]:
@@ -64,7 +65,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rank, version = F.coalesce(F.col(id_col), F.lit(NO_ID)), F.xxhash64(text_col)
 
     def digests(batches):
-        for batch in batches:
+        for batch in (b.iloc[at:at + TEXTS] for b in batches for at in range(0, max(1, len(b)), TEXTS)):
             found = [list(unit_digests(t)) for t in batch["text"]]
             keys = np.frombuffer(b"".join(d for units in found for _, d in units), "<i8").reshape(-1, 2)
             row = np.repeat(np.arange(len(batch)), [len(units) for units in found])
@@ -80,27 +81,24 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     later = (units.join(earliest, ["high", "low"]).where(F.struct("rank", "unit") != F.col("first"))
              .groupBy("rank", "version").agg(F.collect_set("unit").alias("repeated")))
 
-    @F.pandas_udf("array<struct<start:int,end:int>>")
-    def spans(texts: pd.Series, repeated: pd.Series) -> pd.Series:
-        return pd.Series([[] if r is None else [{"start": a, "end": b} for a, b in repeated_spans(t, r, min_words)]
-                          for t, r in zip(texts, repeated)])
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, removed: pd.Series) -> pd.Series:
+    @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
+    def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         out = []
-        for text, gone in zip(texts, removed):
-            for span in reversed(gone):
-                text = text[:span["start"]] + text[span["end"]:]
-            out.append(text)
-        return pd.Series(out, dtype=object)
-
-    own = [F.col(f"d.`{c}`") for c in docs.columns if c != "removed"]
-    joined = (docs.alias("d").withColumn("__rank", rank).withColumn("__version", version)
+        for text, units in zip(texts, repeated):
+            gone = [] if units is None else repeated_spans(text, units, min_words)
+            for start, end in reversed(gone):
+                text = text[:start] + text[end:]
+            out.append((text if gone else None, [{"start": a, "end": b} for a, b in gone]))
+        return pd.DataFrame(out, columns=["text", "removed"])
+
+    joined = (docs.drop("removed").withColumn("__rank", rank).withColumn("__version", version)
               .join(later.select(F.col("rank").alias("__rank"), F.col("version").alias("__version"),
                                  F.col("repeated").alias("__repeated")), ["__rank", "__version"], "left"))
-    marked = joined.select(*own, spans(F.col(f"d.`{text_col}`"), F.col("__repeated")).alias("removed"))
-    cut_text = F.when(F.size("removed") > 0, cut(F.col(text_col), F.col("removed"))).otherwise(F.col(text_col))
-    return marked.withColumn(text_col, cut_text)
+    # Only texts with repeated units travel to Python.
+    text = F.when(F.col("__repeated").isNotNull(), F.col(text_col))
+    return (joined.withColumn("__cut", cut(text, F.col("__repeated")))
+            .withColumn(text_col, F.coalesce("__cut.text", text_col)).withColumn("removed", F.col("__cut.removed"))
+            .drop("__rank", "__version", "__repeated", "__cut"))
 
 
 def deduplicated_passages(spark, tables_dir: str) -> DataFrame:

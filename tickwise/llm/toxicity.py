@@ -24,7 +24,7 @@ TERMS = 5_000            # bound on the lexicon
 STEM = (4, 7)            # lengths of stems
 FUZZY_LENGTH = 5         # shorter terms must match exactly
 WINDOW = 12              # words on either side that count as context
-CACHE = 400_000          # words whose finds a task remembers
+CACHE = 200_000          # words whose finds a task remembers
 THRESHOLD = 0.3
 OPENING, CLOSING = "\"'“‘«„‹", "\"'”’»“›"
 MARKS = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])) + OPENING + CLOSING + "…¿¡–—"
