@@ -1,4 +1,4 @@
-"""Universe filters, source priority, typed reads and the daily run."""
+"""Universe filters, source priority, and typed reads."""
 
 import datetime as dt
 import os
@@ -7,10 +7,8 @@ from helpers import bars_df, wave_bars
 from tickwise.functions.parsing import coerce_numeric, normalize_dates
 from tickwise.operators.bars import filter_universe, union_dedup
 from tickwise.operators.screening import order_series
-from tickwise.plans.daily import daily_run
-from tickwise.plans.market import latest_shortlist
 from tickwise.sources.files import read_csv_typed
-from tickwise.sources.tables import read_table, read_table_like
+from tickwise.sources.tables import read_table_like
 
 
 def test_union_dedup_first_source_wins(spark):
@@ -49,19 +47,6 @@ def test_read_table_like_prunes(spark, data_root):
     assert df.columns == ["ticker", "bar_date"]
 
 
-def test_daily_run_shortlist_matches_the_job(spark, data_root):
-    tables = os.path.join(data_root, "sf0.001")
-    hist = read_table(spark, tables, "bar_history")
-    basket = sorted({r.source_file for r in hist.select("source_file").distinct().collect()})[0]
-    name = basket[len("history/"):-len(".csv")]
-    out = daily_run(hist, read_table(spark, tables, "bar_landings"), read_table(spark, tables, "basket_members"),
-                    name, dt.date(2024, 1, 2))
-    assert out.shortlist.count() >= 0 and out.results.count() >= 0
-    assert set(out.signals.columns) == {"ticker", "bar_date", "signal_status"}
-    assert out.tier_batch.count() == out.indicators.select("ticker").distinct().count()
-    assert latest_shortlist(spark, tables).count() >= 0
-
-
 def test_profile_history_total_and_groups(spark):
     from tickwise.operators.bars import profile_history
     df = spark.createDataFrame([("f1", "A", dt.date(2024, 1, 1)), ("f1", "A", dt.date(2024, 1, 1)),

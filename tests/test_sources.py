@@ -66,7 +66,7 @@ def test_history_json_round_trip_and_text_numbers(spark, scratch):
     texts = os.path.join(scratch, "text.json")
     with open(texts, "w") as fh:
         json.dump([{"ticker": "C.NS", "bar_date": "2024-01-04", "rsi": "61.25", "condition_count": "3"}], fh)
-    row = files.read_history_json(spark, texts, schema, array=True).first()
+    row = files.read_history_json(spark, texts, schema).first()
     assert row.rsi == 61.25 and row.condition_count == 3
     assert files.read_history_json(spark, os.path.join(scratch, "missing"), schema).count() == 0
 

@@ -90,12 +90,13 @@ def signal_triggers(ind: DataFrame, keys: Sequence[str] = ("ticker",),
     next five calendar days traded above its close.
 
     The volume mean restarts at the series' start (it is taken over trimmed
-    rows only), as the backtest sees only trimmed history.
+    rows only), as the backtest sees only trimmed history. It needs 20 rows,
+    of which some may lack a volume.
     """
     keys = list(keys)
     trimmed = trim_warmup(ind, keys)
     w = Window.partitionBy(*keys).orderBy(DAY).rowsBetween(-19, 0)
-    mean = F.when(F.count("volume").over(w) == 20, F.avg("volume").over(w))
+    mean = F.when(F.count(F.lit(1)).over(w) == 20, F.avg("volume").over(w))
     trimmed = trimmed.withColumn("_bt_surge", F.coalesce(F.col("volume") > 1.5 * mean, F.lit(False)))
     prev_ok = (F.col("rsi_prev").isNotNull() & F.col("macd_prev").isNotNull()
                & F.col("williams_r_prev").isNotNull() & F.col("cci_prev").isNotNull())

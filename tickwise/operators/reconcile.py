@@ -23,12 +23,17 @@ def _as_text(field: T.StructField) -> Column:
     c = F.col(field.name)
     if isinstance(field.dataType, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
-    return c.cast("string")
+    text = c.cast("string")
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        plain = text.try_cast("decimal(38,18)").cast("string")
+        plain = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", ".0")
+        return F.when(text.contains("E") & text.try_cast("decimal(38,18)").isNotNull(), plain).otherwise(text)
+    return text
 
 
 def normalize_table(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Table values as text (integers plainly, dates ``yyyy-mm-dd``, doubles in
-    shortest round-trip form), outer white space removed."""
+    shortest round-trip form without an exponent), outer white space removed."""
     columns = list(columns or table.columns)
     fields = {f.name: f for f in table.schema.fields}
     return table.select(*[strip_outer_space(_as_text(fields[c])).alias(c) for c in columns])

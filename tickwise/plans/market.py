@@ -93,10 +93,12 @@ def trailing_period_bars(spark: SparkSession, tables_dir: str, basket: str | Non
     members = read_table(spark, tables_dir, "basket_members")
     chosen = F.lit(basket) if basket else members.agg(F.min("basket")).scalar()
     listed = members.where(F.col("basket") == chosen).select("ticker").distinct()
-    clean = clean_bars(spark, tables_dir)
-    end = F.lit(as_of).cast("date") if as_of is not None else clean.agg(F.max("bar_date")).scalar()
-    return (clean.where((F.col("bar_date") > F.date_sub(end, days)) & (F.col("bar_date") <= end))
-            .join(listed, "ticker", "left_semi").select(*BAR_OUT))
+    history = read_table(spark, tables_dir, "bar_history")
+    # The newest date is one value; as a constant it reaches the scan's filter, ahead of the merge.
+    end = as_of if as_of is not None else history.agg(F.max("bar_date")).first()[0]
+    end = F.lit(end).cast("date")
+    period = history.where((F.col("bar_date") > F.date_sub(end, days)) & (F.col("bar_date") <= end))
+    return merge_sources(period.join(listed, "ticker", "left_semi")).select(*BAR_OUT)
 
 
 # ---------------------------------------------------------------- indicators
@@ -219,8 +221,7 @@ def latest_indicator_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_shortlist_series(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     """The full indicator series of each shortlisted ticker, filed under the run
-    date and its tier folder (write with ``files.write_partitioned`` by
-    ``run_date, tier_dir``)."""
+    date and its tier folder (write with ``files.publish_run``)."""
     ind = indicator_table(spark, tables_dir, shared=True)
     run = as_date(run_date) if run_date is not None else newest_bar_date(spark, tables_dir)
     chosen = scr.shortlist(ind).select("ticker", F.replace(F.col("tier"), F.lit(" "), F.lit("_")).alias("tier_dir"))

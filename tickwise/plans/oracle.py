@@ -273,7 +273,7 @@ picks AS (
 TRIGGERS_CTE = """,
 trimmed AS (
   SELECT s.*, st.start_date,
-    CASE WHEN count(s.volume) OVER v20 = 20 THEN avg(s.volume) OVER v20 END AS bt_mean
+    CASE WHEN count(*) OVER v20 = 20 THEN avg(s.volume) OVER v20 END AS bt_mean
   FROM signals s JOIN starts st USING (ticker) WHERE s.bar_date >= st.start_date
   WINDOW v20 AS (PARTITION BY s.ticker ORDER BY s.bar_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
 bt AS (

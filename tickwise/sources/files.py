@@ -7,12 +7,18 @@ read a table and publish its replacement in the same run.
 
 from __future__ import annotations
 
+import csv
+import io
 import os
+import sys
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
+from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,9 +38,22 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
     schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     if missing_ok and not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    # Without a schema every column is text, named by the file's header line.
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    return raw.select(*[_lenient(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+    lines = (spark.read.text(path).where("_metadata.file_block_start = 0")
+             .select(decoded_path(F.col("_metadata.file_path")).alias("file"), "value", F.monotonically_increasing_id().alias("at")))
+    heads = lines.groupBy("file").agg(F.min_by("value", "at").alias("head")).collect()
+    alike: dict[str, list[str]] = {}
+    for r in heads:
+        alike.setdefault(r["head"], []).append(r["file"])
+    parts = []
+    for files in alike.values():  # one scan per order of columns
+        raw = spark.read.option("header", "true").option("inferSchema", "false").csv(files)
+        parts.append(raw.select(*[_lenient(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields]))
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
+
+
+def decoded_path(path: Column) -> Column:
+    """A file path as written, from the percent-encoded form that scans report."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def _lenient(c, dtype):
@@ -53,29 +72,46 @@ def _lenient(c, dtype):
 def read_with_format(spark: SparkSession, path: str, columns: Sequence[str],
                      options: Mapping[str, object] | None = None,
                      null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
-    """All-text scan of a delivered file from warehouse-style format options.
+    """All-text rows of a delivered file, or a folder of them, from warehouse-style format options.
 
-    Honoured options: ``delimiter``, ``header``, ``quote``, ``escape``,
-    ``encoding``, ``multi_line`` and ``skip_blank_lines``. Cells equal to one
-    of ``null_tokens`` become NULL (Spark's ``nullValue`` takes only one).
+    Honoured options: ``delimiter``, ``header``, ``quote``, ``escape`` (default: quotes are doubled), ``encoding``,
+    ``skip_lines`` (lines above the header of every file) and ``skip_blank_lines``. Any other option is an error. Columns are
+    found by the names in each file's header, without a header by position. A column that a file lacks is NULL; a name
+    that is not among ``columns`` is an error. Cells equal to one of ``null_tokens`` become NULL; a record of empty
+    cells is a row. Each file is parsed by one task, since quoted cells may hold line breaks.
     """
-    opts = dict(options or {})
-    reader = (spark.read
-              .option("sep", str(opts.get("delimiter", ",")))
-              .option("header", str(bool(opts.get("header", True))).lower())
-              .option("quote", str(opts.get("quote", '"')))
-              .option("escape", str(opts.get("escape", "\\")))
-              .option("encoding", str(opts.get("encoding", "UTF-8")))
-              .option("multiLine", str(bool(opts.get("multi_line", False))).lower())
-              .option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false")
-              .option("nullValue", "\u0000")
-              .option("emptyValue", ""))
+    opts = {"delimiter": ",", "header": True, "quote": '"', "escape": None, "encoding": "UTF-8", "skip_lines": 0,
+            "skip_blank_lines": True, "multi_line": True}
+    if unknown := set(options or {}) - set(opts):
+        raise ValueError(f"unknown format options: {sorted(unknown)}")
+    opts |= options or {}
+    columns, tokens = list(columns), set(null_tokens)
+    escape = None if opts["escape"] in (None, opts["quote"]) else str(opts["escape"])
+
+    def records(content: bytes):
+        csv.field_size_limit(sys.maxsize)
+        stream = io.StringIO(content.decode(str(opts["encoding"])).removeprefix("\ufeff"), newline="")
+        for _ in range(int(opts["skip_lines"])):
+            stream.readline()
+        rows = csv.reader(stream, delimiter=str(opts["delimiter"]), quotechar=str(opts["quote"]), escapechar=escape,
+                          doublequote=escape is None)
+        names = next(rows, columns) if opts["header"] else columns
+        if other := [n for n in names if n not in columns]:
+            raise ValueError(f"the header names columns that are not expected: {other}")
+        for row in rows:
+            if row or not opts["skip_blank_lines"]:
+                cells = dict(zip(names, row))
+                yield [None if cells.get(c) in tokens else cells.get(c) for c in columns]
+
+    def parse(batches):
+        for batch in batches:
+            for content in batch["content"]:
+                rows = records(content)
+                while part := list(islice(rows, 10_000)):
+                    yield pd.DataFrame(part, columns=columns, dtype=object)
+
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    df = reader.schema(schema).csv(path)
-    if opts.get("skip_blank_lines", True):
-        df = df.where(F.coalesce(*[F.col(c) for c in columns]).isNotNull())
-    return df.select(*[F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) for c in columns])
+    return spark.read.format("binaryFile").load(path).select("content").mapInPandas(parse, schema)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -89,9 +125,8 @@ def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def read_history_json(spark: SparkSession, path: str, schema: T.StructType | str,
-                      array: bool = False) -> DataFrame:
-    """JSON records (JSON Lines, or one JSON array with ``array=True``).
+def read_history_json(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """JSON records: files of JSON Lines or of one JSON array, indented or not, also mixed in one folder.
 
     Values are read as text and cast leniently to ``schema``, so numbers
     written as strings read as numbers. A missing path is an empty history.
@@ -100,8 +135,13 @@ def read_history_json(spark: SparkSession, path: str, schema: T.StructType | str
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.schema(text).option("multiLine", str(array).lower()).json(path)
-    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    kinds = (spark.read.text(path).groupBy(decoded_path(F.col("_metadata.file_path")).alias("file"))
+             .agg(F.max(F.ltrim("value").startswith("[")).alias("array")).collect())
+    scans = [(multi, [r["file"] for r in kinds if r["array"] == (multi == "true")]) for multi in ("true", "false")]
+    parts = [spark.read.schema(text).option("multiLine", multi).json(files) for multi, files in scans if files]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.union, parts).select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def write_history_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -131,8 +171,8 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return _exists(spark, os.path.join(path, "_SUCCESS"))
 
 
-def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version under ``root`` and return its path.
+def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet", by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new version under ``root``, in folders by the columns ``by``, and return its path.
 
     Versions are named by UTC time plus a random suffix, so they sort by
     creation; the writer's ``_SUCCESS`` marker commits a version, and readers
@@ -140,10 +180,34 @@ def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     """
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     target = os.path.join(root, f"v={stamp}-{uuid.uuid4().hex[:8]}")
-    df.write.format(fmt).mode("errorifexists").save(target)
+    (df.write.format(fmt).mode("errorifexists").partitionBy(*by).option("ignoreNullFields", "false")
+     .option("dateFormat", "yyyy-MM-dd").save(target))
     return target
 
 
+def save_history(df: DataFrame, root: str) -> str:
+    """Write a history as a new version of JSON records with ISO dates and explicit nulls."""
+    return write_snapshot(df, root, "json")
+
+
+def read_saved_history(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
+    """The newest version that :func:`save_history` wrote; none yet is an empty history."""
+    return read_history_json(spark, current_snapshot_path(spark, root) or os.path.join(root, "none"), schema)
+
+
+def publish_run(df: DataFrame, root: str, run_date, by: Sequence[str] = ("tier_dir",)) -> str:
+    """File a run's rows under its date, in folders by ``by``.
+
+    A rerun becomes the date's new version as a whole, so folders that it no longer has are gone from
+    :func:`read_published_run`. Other dates are not touched.
+    """
+    return write_snapshot(df.drop("run_date"), os.path.join(root, f"run_date={run_date}"), by=by)
+
+
+def read_published_run(spark: SparkSession, root: str, run_date) -> DataFrame | None:
+    return read_current_snapshot(spark, os.path.join(root, f"run_date={run_date}"))
+
+
 def current_snapshot_path(spark: SparkSession, root: str) -> str | None:
     versions = [d for d in _list_dirs(spark, root) if d.startswith("v=")]
     for name in reversed(versions):
