@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from html import unescape
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -191,9 +191,9 @@ def html_text(html: str | None) -> str | None:
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``pages`` with ``text``, the visible text of ``html_col``, instead of that column. All rows stay."""
-    @F.pandas_udf("string")
-    def visible(html: pd.Series) -> pd.Series:
-        return pd.Series([html_text(h) for h in html], dtype=object)
+    @F.arrow_udf("string")
+    def visible(html: pa.Array) -> pa.Array:
+        return pa.array((html_text(h.as_py()) for h in html), pa.string())
 
     return pages.withColumn("text", visible(F.col(html_col))).drop(*({html_col} - {"text"}))
 

@@ -18,7 +18,7 @@ from tickwise.sources.tables import read_table
 
 CAPACITY = 2048          # words of a bin
 PER_SOURCE = 4
-GROUP_ROWS = 10_000      # documents that are packed together in one task
+GROUP_ROWS = 4_000       # documents that are packed together in one task
 
 
 def pack(sizes: list[int], sources: list, clusters: list, capacity: int, per_source: int) -> list[tuple[int, int]]:

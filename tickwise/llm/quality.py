@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,10 +98,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, parts: int = 3, held_out:
     examples = sorted((bytes(r["features"]), bytes(r["shares"]), r["label"]) for r in fitted)
     weights, bias = train([(np.frombuffer(b, np.int32), np.frombuffer(s, np.float32), y) for b, s, y in examples])
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in texts:
-            yield pd.Series([text_score(weights, bias, t) for t in part], dtype=float)
+            yield pa.array((text_score(weights, bias, t.as_py()) for t in part), pa.float64())
 
     return docs.withColumn("quality_score", score(F.col("text")))
 

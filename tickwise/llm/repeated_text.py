@@ -12,6 +12,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,16 +66,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rank, version = F.coalesce(F.col(id_col), F.lit(NO_ID)), F.xxhash64(text_col)
 
     def digests(batches):
-        for batch in (b.iloc[at:at + TEXTS] for b in batches for at in range(0, max(1, len(b)), TEXTS)):
-            found = [list(unit_digests(t)) for t in batch["text"]]
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, max(1, b.num_rows), TEXTS)):
+            found = [list(unit_digests(t.as_py())) for t in batch["text"]]
             keys = np.frombuffer(b"".join(d for units in found for _, d in units), "<i8").reshape(-1, 2)
-            row = np.repeat(np.arange(len(batch)), [len(units) for units in found])
-            yield pd.DataFrame({"rank": batch["rank"].to_numpy()[row], "version": batch["version"].to_numpy()[row],
-                                "unit": np.array([at for units in found for at, _ in units], "int32"),
-                                "high": keys[:, 0], "low": keys[:, 1]})
+            row = np.repeat(np.arange(len(found)), [len(units) for units in found])
+            owners = [batch[name].take(pa.array(row)) for name in ("rank", "version")]
+            positions = np.array([at for units in found for at, _ in units], "int32")
+            yield pa.record_batch([*owners, pa.array(positions), pa.array(keys[:, 0]), pa.array(keys[:, 1])],
+                                  names=["rank", "version", "unit", "high", "low"])
 
     units = (docs.select(rank.alias("rank"), version.alias("version"), F.col(text_col).alias("text"))
-             .mapInPandas(digests, "rank long, version long, unit int, high long, low long"))
+             .mapInArrow(digests, "rank long, version long, unit int, high long, low long"))
     earliest = (units.groupBy("high", "low").agg(F.min(F.struct("rank", "unit")).alias("first"),
                                                  F.count("*").alias("uses"))
                 .where("uses > 1").select("high", "low", "first"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +48,9 @@ def text_fingerprint(text: str | None, words_per_shingle: int) -> int:
 
 
 def fingerprint_column(text, words_per_shingle: int):
-    @F.pandas_udf("long")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_fingerprint(t, words_per_shingle) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.array((text_fingerprint(t.as_py(), words_per_shingle) for t in texts), pa.int64())
     return fingerprint(text)
 
 

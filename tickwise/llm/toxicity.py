@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -183,11 +184,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, parts: int = 4, held_out:
         found = (r["toxic"] + prior(kind)) / (r["uses"] + 1)
         precision[kind] = max(0.0, (found - share) / (1 - share))  # finds by chance have the share of all documents
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = Finder(terms)
         for part in texts:
-            yield pd.Series([window_score(toxic_finds(finder, t), precision, clean) for t in part], dtype=float)
+            yield pa.array((window_score(toxic_finds(finder, t.as_py()), precision, clean) for t in part), pa.float64())
 
     return docs.withColumn("toxicity", score(F.col("text")))
 
