@@ -25,7 +25,18 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 
 def test_date_filter_reaches_the_scan(spark, data_root):
     p = plan(market.trailing_period_bars(spark, os.path.join(data_root, "sf0.001")))
-    assert "PushedFilters" in p
+    filters = [line.split("PushedFilters: [")[1].split("]")[0] for line in p.splitlines() if "PushedFilters: [" in line]
+    assert any("GreaterThan(bar_date," in f and "LessThanOrEqual(bar_date," in f for f in filters)
+
+
+def test_backtest_reuses_the_exchange_of_its_indicators(spark, data_root):
+    p = plan(market.historical_picks(spark, os.path.join(data_root, "sf0.001")))
+    assert p.count("Exchange") == 1 and "sma50" not in p and "ad_line" not in p
+
+
+def test_basket_shortlist_plans_at_most_six_hash_exchanges(spark, data_root):
+    p = plan(market.shortlist_by_basket(spark, os.path.join(data_root, "sf0.01")))
+    assert p.count("Exchange hashpartitioning") <= 6
 
 
 @pytest.mark.parametrize("name", ["historical_picks", "signal_performance", "asof_bar_grid", "holdings_report",

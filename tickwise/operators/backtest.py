@@ -1,9 +1,9 @@
 """Backtests of the tier rule and the compound signals, and their grading.
 
 The indicator table must be built with ``with_peaks=True`` (forward peaks are
-native range-frame windows over the untrimmed series). Warm-up trimming and
-the start-date logic are per-series windows that reuse one exchange of the
-indicator table; grading is a partial-then-final hash aggregate.
+native range-frame windows over the untrimmed series). Warm-up trimming is a
+plain filter, since the indicator table carries each series' start date;
+grading is a partial-then-final hash aggregate.
 """
 
 from __future__ import annotations
@@ -14,11 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators.bars import DAY, with_day
-from tickwise.operators.indicators import forward_peak, peak_columns, series_window
+from tickwise.operators.indicators import START_COLUMNS, forward_peak, peak_columns, series_window
 from tickwise.operators.screening import NO_TIER, classify, fired_signal
 
-# Indicators a backtest needs before a series may start.
-START_COLUMNS = ("sma200", "rsi", "mfi", "macd", "williams_r", "cci")
 # Backtest signal names, in band order.
 BACKTEST_SIGNALS = ("signal_1", "signal_2", "signal_3")
 TIER_SHORT = {"Diamond Pick": "diamond", "Golden Pick": "golden", "Silver Pick": "silver"}
@@ -37,7 +35,10 @@ def backtest_start(ind: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFra
 
 
 def with_start(ind: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
-    """Adds ``start_date`` to every row of its series (NULL when it never starts)."""
+    """Every row with the ``start_date`` of its series (NULL when it never starts).
+    Indicator tables that carry it already are returned as they are."""
+    if "start_date" in ind.columns:
+        return ind
     w = Window.partitionBy(*keys)
     return ind.withColumn("start_date", F.min(F.when(_complete(), F.col("bar_date"))).over(w))
 

@@ -103,21 +103,32 @@ def basket_of_source(source_col: str = "source_file") -> Column:
     return F.regexp_extract(F.col(source_col), r"^history/(.+)\.csv$", 1)
 
 
-def refresh_histories(history: DataFrame, landed: DataFrame, members: DataFrame) -> DataFrame:
+def refresh_histories(history: DataFrame, landed: DataFrame, members: DataFrame,
+                      listed_only: bool = False) -> DataFrame:
     """Upsert freshly landed bars into every basket history file.
 
     Stored rows of a file reduce to one per (ticker, date); landed bars of the
     basket's listed tickers are merged in column by column, the latest
     non-NULL landed value winning. Tickers of the file that the basket no
-    longer lists keep their stored rows. The landed side is reduced to one
-    row per (ticker, date) before it meets the basket lists, so its size is
-    bounded by the bar count, not by how often a symbol was fetched.
+    longer lists keep their stored rows, or are left out with ``listed_only``.
+    The landed side is reduced to one row per (ticker, date) before it meets
+    the basket lists, so its size is bounded by the bar count, not by how
+    often a symbol was fetched. Both sides meet in one grouping, partitioned
+    by basket and ticker so that later series windows need no other exchange.
     """
-    stored = reduce_repeats(history, ["source_file", "ticker"])
-    files = history.select("source_file").distinct().withColumn("basket", basket_of_source())
-    listed = members.select("basket", "ticker").distinct().join(files, "basket").drop("basket")
-    fresh = unwrap_latest(latest_non_null_landed(landed)).join(listed, "ticker")
-    return upsert_bars(stored, fresh, ["source_file", "ticker", "bar_date"])
+    basket, values = basket_of_source(), F.struct(*VALUE_COLUMNS)
+    files = history.select("source_file").distinct().withColumn("basket", basket)
+    listed = members.select("basket", "ticker").distinct()
+    stored = history.withColumn("basket", basket)
+    if listed_only:
+        stored = stored.join(listed, ["basket", "ticker"], "left_semi")
+    fresh = unwrap_latest(latest_non_null_landed(landed)).join(listed.join(files, "basket"), "ticker")
+    keys = ["basket", "source_file", "ticker", "bar_date"]
+    both = (stored.select(*keys, values.alias("_stored"))
+            .unionByName(fresh.select(*keys, values.alias("_fresh")), allowMissingColumns=True)
+            .repartition("basket", "ticker").groupBy(*keys)
+            .agg(F.max("_stored").alias("_stored"), F.max("_fresh").alias("_fresh")))
+    return both.select(*keys, *[F.coalesce(f"_fresh.{c}", f"_stored.{c}").alias(c) for c in VALUE_COLUMNS])
 
 
 def filter_universe(bars: DataFrame, tickers: DataFrame, ticker_col: str = "ticker") -> DataFrame:

@@ -173,7 +173,7 @@ def ema(values: pd.Series, alpha: float, min_periods: int = 0) -> pd.Series:
     return values.ewm(alpha=alpha, adjust=False, min_periods=min_periods).mean()
 
 
-def _smoothing(p: IndicatorParams, integer_columns: tuple[str, ...]):
+def _smoothing(p: IndicatorParams, integer_columns: tuple[str, ...], with_start: bool):
     fast, slow, sig = (2.0 / (p.macd_fast + 1), 2.0 / (p.macd_slow + 1), 2.0 / (p.macd_signal + 1))
     rsi_alpha, rsi_min = 1.0 / p.rsi_period, p.rsi_period
 
@@ -193,16 +193,22 @@ def _smoothing(p: IndicatorParams, integer_columns: tuple[str, ...]):
         pdf["rsi_prev"] = rsi.shift(1)
         for name in integer_columns:
             pdf[name] = pdf[name].astype("Int64")
+        if with_start:
+            days = pdf.loc[pdf[list(START_COLUMNS)].notna().all(axis=1), DAY]
+            pdf["start_date"] = pd.Series([days.min() if len(days) else None] * len(pdf), dtype="Int64")
         return pdf
 
     return smooth
 
 
 SMOOTHED = ("macd", "macd_signal", "rsi", "macd_prev", "rsi_prev")
+# Indicators a backtest needs before a series may start.
+START_COLUMNS = ("sma200", "rsi", "mfi", "macd", "williams_r", "cci")
 
 
 def indicators(bars: DataFrame, keys: Sequence[str] = ("ticker",), params: IndicatorParams = DEFAULT,
-               with_peaks: bool = False, with_volume: bool = False, native: bool = True) -> DataFrame:
+               with_peaks: bool = False, with_volume: bool = False, native: bool = True,
+               columns: Sequence[str] | None = None) -> DataFrame:
     """The indicator table: one row per bar with SMAs, MACD and signal, RSI,
     Williams %R, MFI, CCI, OBV and A/D, plus previous-row values used by the
     screens (``*_prev``). ``with_peaks`` adds the forward peak of each bar and
@@ -210,6 +216,12 @@ def indicators(bars: DataFrame, keys: Sequence[str] = ("ticker",), params: Indic
     skips the window stage and returns only the smoothed columns, for callers
     that need MACD or RSI alone.
 
+    ``start_date`` is the first date of the series on which every indicator a
+    backtest needs is present. ``columns`` names the input and window columns
+    to keep beside the close and the smoothed ones. Spark cannot prune through
+    the grouped function, so columns left out here are never computed. Dates
+    pass through it as day numbers.
+
     Input must hold one row per (keys, bar_date). Results of a row depend only
     on that row and earlier rows of its series (forward peaks excepted), so
     appending bars never changes earlier rows.
@@ -218,8 +230,17 @@ def indicators(bars: DataFrame, keys: Sequence[str] = ("ticker",), params: Indic
     if DAY not in bars.columns:
         bars = with_day(bars)
     staged = native_indicators(bars, keys, params, with_peaks, with_volume) if native else bars
+    with_start = {*START_COLUMNS} <= {*staged.columns, *SMOOTHED} and (columns is None or "start_date" in columns)
+    if columns is not None:
+        needed = {*keys, DAY, "close", *columns, *(START_COLUMNS if with_start else ())}
+        staged = staged.select(*[c for c in staged.columns if c in needed])
+    dates = [f.name for f in staged.schema.fields if isinstance(f.dataType, T.DateType) and f.name != "bar_date"]
+    staged = staged.withColumns({c: F.unix_date(c) for c in dates}).drop("bar_date")
+    dates += ["start_date"] * with_start
     out_schema = T.StructType(list(staged.schema.fields)
-                              + [T.StructField(c, T.DoubleType(), True) for c in SMOOTHED])
+                              + [T.StructField(c, T.DoubleType(), True) for c in SMOOTHED]
+                              + [T.StructField("start_date", T.IntegerType(), True)] * with_start)
     integer_columns = tuple(f.name for f in staged.schema.fields
                             if isinstance(f.dataType, (T.LongType, T.IntegerType)) and f.name != DAY)
-    return staged.groupBy(*keys).applyInPandas(_smoothing(params, integer_columns), out_schema)
+    smoothed = staged.groupBy(*keys).applyInPandas(_smoothing(params, integer_columns, with_start), out_schema)
+    return smoothed.withColumns({c: F.date_from_unix_date(c) for c in dates} | {"bar_date": F.date_from_unix_date(DAY)})

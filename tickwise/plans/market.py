@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import backtest as bt
 from tickwise.operators import history as hist
 from tickwise.operators import screening as scr
-from tickwise.operators.bars import (DAY, basket_of_source, latest_landed, merge_sources, profile_history,
+from tickwise.operators.bars import (DAY, latest_landed, merge_sources, profile_history,
                                      refresh_histories)
 from tickwise.operators.indicators import (DEFAULT, INDICATOR_COLUMNS, IndicatorParams, forward_peak,
                                            indicators, native_indicators, peak_columns, series_window)
@@ -32,11 +32,19 @@ def clean_bars(spark: SparkSession, tables_dir: str, keep_day: bool = False) ->
     return merge_sources(read_table(spark, tables_dir, "bar_history"), keep_day=keep_day)
 
 
-def indicator_table(spark: SparkSession, tables_dir: str, with_peaks: bool = False,
+# Window columns that the tier rule, the compound signals and their backtests read beside MACD and RSI.
+TIER_INPUT = ("williams_r", "cci", "williams_r_prev", "cci_prev")
+SIGNAL_INPUT = (*TIER_INPUT, "obv", "obv_prev", "surge")
+PICK_INPUT = (*TIER_INPUT, "start_date", "fwd_high", "peak_price", "peak_date", "return_pct")
+BACKTEST_INPUT = (*PICK_INPUT, "obv", "obv_prev", "volume")
+
+
+def indicator_table(spark: SparkSession, tables_dir: str, columns=None, with_peaks: bool = False,
                     with_volume: bool = False, shared: bool = False) -> DataFrame:
-    """The indicator table of the clean bars. ``shared=True`` materializes it once
-    for jobs whose outputs branch off it (see :func:`tickwise.session.materialize`)."""
-    ind = indicators(clean_bars(spark, tables_dir, keep_day=True), with_peaks=with_peaks, with_volume=with_volume)
+    """The indicator table of the clean bars, or the ``columns`` of it that a job reads. ``shared=True`` materializes
+    it once for jobs whose outputs branch off it (see :func:`tickwise.session.materialize`)."""
+    ind = indicators(clean_bars(spark, tables_dir, keep_day=True), with_peaks=with_peaks, with_volume=with_volume,
+                     columns=columns)
     return materialize(ind) if shared else ind
 
 
@@ -54,16 +62,14 @@ def landed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_export_lines(read_table(spark, tables_dir, "bar_landings"))
 
 
-def refreshed_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refreshed_histories(spark: SparkSession, tables_dir: str, listed_only: bool = False) -> DataFrame:
     return refresh_histories(read_table(spark, tables_dir, "bar_history"), landed_bars(spark, tables_dir),
-                             read_table(spark, tables_dir, "basket_members"))
+                             read_table(spark, tables_dir, "basket_members"), listed_only)
 
 
 def basket_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each basket's refreshed history, restricted to the tickers the basket lists."""
-    members = read_table(spark, tables_dir, "basket_members").select("basket", "ticker").distinct()
-    bars = refreshed_histories(spark, tables_dir).withColumn("basket", basket_of_source())
-    return bars.join(members, ["basket", "ticker"], "left_semi").drop("source_file")
+    return refreshed_histories(spark, tables_dir, listed_only=True).drop("source_file")
 
 
 # ---------------------------------------------------------------- bars
@@ -105,7 +111,7 @@ def trailing_period_bars(spark: SparkSession, tables_dir: str, basket: str | Non
 
 def compute_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full daily indicator table for all tickers."""
-    return indicator_table(spark, tables_dir).select(*BAR_OUT, *INDICATOR_COLUMNS)
+    return indicator_table(spark, tables_dir, (*BAR_OUT, *INDICATOR_COLUMNS)).select(*BAR_OUT, *INDICATOR_COLUMNS)
 
 
 def _native(spark: SparkSession, tables_dir: str, *cols: str, **opts) -> DataFrame:
@@ -164,39 +170,39 @@ def rsi_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indicator_zone_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scr.indicator_zones(indicator_table(spark, tables_dir))
+    return scr.indicator_zones(indicator_table(spark, tables_dir, ("mfi", "williams_r", "cci")))
 
 
 # ---------------------------------------------------------------- screens
 
 def momentum_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ind = scr.with_momentum_flags(indicator_table(spark, tables_dir))
+    ind = scr.with_momentum_flags(indicator_table(spark, tables_dir, TIER_INPUT))
     return ind.select("ticker", "bar_date", "rsi_prev", "macd_prev", "williams_r_prev", "cci_prev",
                       "f_rsi", "f_wr", "f_macd", "f_cci")
 
 
 def strict_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scr.strict_screen(indicator_table(spark, tables_dir)).select(
+    return scr.strict_screen(indicator_table(spark, tables_dir, TIER_INPUT)).select(
         "ticker", "bar_date", "close", "rsi", "williams_r", "macd", "macd_signal", "cci")
 
 
 def tier_by_row(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scr.classify(indicator_table(spark, tables_dir)).select(
+    return scr.classify(indicator_table(spark, tables_dir, TIER_INPUT)).select(
         "ticker", "bar_date", "condition_count", "tier", "conditions")
 
 
 def tier_with_cci_by_row(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scr.classify(indicator_table(spark, tables_dir), with_cci=True).select(
+    return scr.classify(indicator_table(spark, tables_dir, TIER_INPUT), with_cci=True).select(
         "ticker", "bar_date", "condition_count", "tier")
 
 
 def compound_signal_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scr.compound_signals(indicator_table(spark, tables_dir, with_volume=True)).select(
+    return scr.compound_signals(indicator_table(spark, tables_dir, SIGNAL_INPUT, with_volume=True)).select(
         "ticker", "bar_date", "signal", "close")
 
 
 def last_two_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scr.latest_rows(indicator_table(spark, tables_dir), n=2, rank_col="recency").select(
+    return scr.latest_rows(indicator_table(spark, tables_dir, TIER_INPUT), n=2, rank_col="recency").select(
         "ticker", "bar_date", "recency", "close", "rsi", "macd", "macd_signal", "williams_r", "cci")
 
 
@@ -206,11 +212,11 @@ SHORTLIST_OUT = ("ticker", "bar_date", "close", "rsi", "macd", "macd_signal", "w
 
 def latest_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickers whose own latest bar earns a Diamond, Golden or Silver tier."""
-    return scr.shortlist(indicator_table(spark, tables_dir)).select(*SHORTLIST_OUT)
+    return scr.shortlist(indicator_table(spark, tables_dir, TIER_INPUT)).select(*SHORTLIST_OUT)
 
 
 def latest_signal_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ind = indicator_table(spark, tables_dir, with_volume=True, shared=True)
+    ind = indicator_table(spark, tables_dir, SIGNAL_INPUT, with_volume=True, shared=True)
     return scr.latest_signal_status(ind, scr.shortlist(ind))
 
 
@@ -232,7 +238,7 @@ def publish_shortlist_series(spark: SparkSession, tables_dir: str, run_date=None
 # ---------------------------------------------------------------- backtests
 
 def backtest_start_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bt.backtest_start(indicator_table(spark, tables_dir))
+    return bt.backtest_start(indicator_table(spark, tables_dir, ["start_date"]))
 
 
 def warmup_trimmed_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,7 +251,7 @@ PICK_OUT = ("ticker", "bar_date", "tier", "condition_count", "conditions", "clos
 
 
 def _picks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bt.historical_picks(indicator_table(spark, tables_dir, with_peaks=True))
+    return bt.historical_picks(indicator_table(spark, tables_dir, PICK_INPUT, with_peaks=True))
 
 
 def historical_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,7 +263,7 @@ def pick_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _triggers(spark: SparkSession, tables_dir: str, ind: DataFrame | None = None) -> DataFrame:
-    return bt.signal_triggers(ind if ind is not None else indicator_table(spark, tables_dir, with_peaks=True))
+    return bt.signal_triggers(ind if ind is not None else indicator_table(spark, tables_dir, BACKTEST_INPUT, with_peaks=True))
 
 
 def signal_triggers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,7 +271,7 @@ def signal_triggers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def signal_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ind = indicator_table(spark, tables_dir, with_peaks=True, shared=True)
+    ind = indicator_table(spark, tables_dir, BACKTEST_INPUT, with_peaks=True, shared=True)
     return bt.signal_performance(bt.signal_triggers(ind), bt.backtest_start(ind))
 
 
@@ -287,22 +293,22 @@ def results_for(ind: DataFrame, run_date) -> DataFrame:
 
 def backtest_results(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     run = run_date if run_date is not None else newest_bar_date(spark, tables_dir)
-    return results_for(indicator_table(spark, tables_dir, with_peaks=True, shared=True), run)
+    return results_for(indicator_table(spark, tables_dir, BACKTEST_INPUT, with_peaks=True, shared=True), run)
 
 
 def common_backtest_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = materialize(clean_bars(spark, tables_dir, keep_day=True))
-    return bt.common_calendar(indicators(clean), clean)
+    return bt.common_calendar(indicators(clean, columns=["start_date"]), clean)
 
 
 def asof_bar_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = materialize(clean_bars(spark, tables_dir, keep_day=True))
-    return bt.asof_grid(bt.common_calendar(indicators(clean), clean), clean)
+    return bt.asof_grid(bt.common_calendar(indicators(clean, columns=["start_date"]), clean), clean)
 
 
 def _picks_common(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = materialize(clean_bars(spark, tables_dir, keep_day=True))
-    return bt.picks_common_start(materialize(indicators(clean)), clean)
+    return bt.picks_common_start(materialize(indicators(clean, columns=[*TIER_INPUT, "start_date"])), clean)
 
 
 def historical_picks_common_start(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,7 +334,7 @@ def replace_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored history stands in as every tier row with the latest date reading
     ``None``; the batch is the latest rows. (Write with
     ``files.write_history_json``.)"""
-    tiers = materialize(scr.classify(indicator_table(spark, tables_dir)).select("ticker", "bar_date", "tier"))
+    tiers = materialize(scr.classify(indicator_table(spark, tables_dir, TIER_INPUT)).select("ticker", "bar_date", "tier"))
     from pyspark.sql import Window
     last = F.max("bar_date").over(Window.partitionBy("ticker"))
     marked = tiers.withColumn("_is_last", F.col("bar_date") == last)
@@ -406,22 +412,22 @@ def _basket_indicators(spark: SparkSession, tables_dir: str, shared: bool = Fals
 
 
 def shortlist_by_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scr.shortlist(_basket_indicators(spark, tables_dir), BASKET_KEYS).select(
+    return scr.shortlist(_basket_indicators(spark, tables_dir, columns=TIER_INPUT), BASKET_KEYS).select(
         "basket", "ticker", "bar_date", "close", "condition_count", "tier", "conditions")
 
 
 def multi_basket_signal_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ind = _basket_indicators(spark, tables_dir, with_volume=True, shared=True)
+    ind = _basket_indicators(spark, tables_dir, with_volume=True, shared=True, columns=SIGNAL_INPUT)
     return scr.latest_signal_status(ind, scr.shortlist(ind, BASKET_KEYS), BASKET_KEYS)
 
 
 def pick_performance_by_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ind = _basket_indicators(spark, tables_dir, with_peaks=True)
+    ind = _basket_indicators(spark, tables_dir, with_peaks=True, columns=PICK_INPUT)
     return bt.pick_performance(bt.historical_picks(ind, BASKET_KEYS), BASKET_KEYS)
 
 
 def signal_performance_by_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ind = _basket_indicators(spark, tables_dir, with_peaks=True, shared=True)
+    ind = _basket_indicators(spark, tables_dir, with_peaks=True, shared=True, columns=BACKTEST_INPUT)
     perf = bt.signal_performance(bt.signal_triggers(ind, BASKET_KEYS), bt.backtest_start(ind, BASKET_KEYS),
                                  BASKET_KEYS)
     return perf.select("basket", "signal", "ticker", "total_triggers", "winning_triggers", "win_pct")
