@@ -223,6 +223,25 @@ def read_current_snapshot(spark: SparkSession, root: str, fmt: str = "parquet")
     return spark.read.format(fmt).load(path) if path else None
 
 
+def read_partition_versions(spark: SparkSession, root: str, by: Sequence[str], schema: str) -> DataFrame | None:
+    """A table whose versions each hold only the partitions they changed: of every partition folder the newest committed one.
+
+    ``schema`` includes the partition columns ``by``. None when nothing is committed yet. A version without rows commits
+    an empty table.
+    """
+    versions = [v for v in _list_dirs(spark, root) if v.startswith("v=") and _committed(spark, os.path.join(root, v))]
+    if not versions:
+        return None
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(root, "v=*", *[f"{c}=*" for c in by]))
+    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(jpath) or []
+    folders = sorted(status.getPath().toString().split("/")[-len(by) - 1:] for status in found)
+    newest = {tuple(partition): version for version, *partition in folders if version in versions}
+    if not newest:
+        return spark.createDataFrame([], schema)
+    paths = [os.path.join(root, version, *partition) for partition, version in newest.items()]
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("v")
+
+
 def read_latest_named_file(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Rows of the CSV file in ``folder`` whose name sorts last (all text)."""
     df = spark.read.option("header", "true").option("pathGlobFilter", pattern).csv(folder) \
