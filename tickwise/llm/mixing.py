@@ -25,6 +25,7 @@ TEXT_BLOCK_WORDS = 1024
 SHARD_BLOCKS = 4096      # blocks of an output shard
 BUCKET_ROWS = 20_000     # documents whose places in the stream are found in one task
 PAGE = 1 << 16           # draws turned into blocks at once
+TASK_SLOTS = 1 << 21     # slots that one task fills
 
 
 def source_targets(sizes: dict, weights=WEIGHTS, total: float = TOTAL, limit: float = LIMIT) -> dict:
@@ -135,13 +136,17 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, weights=WEIGHTS
                 yield pd.DataFrame({"shard": row.shard, "slot": slot + row.number * SHARD_BLOCKS, "pass": turn,
                                     "number": number, "block": block})
 
-    taken = draws.where("draws > 0").mapInPandas(to_blocks, "shard long, slot long, pass int, number int, block long")
+    # Each draw becomes many slots, so the small table of draws is dealt to all cores first, and the slots are not
+    # broadcast on the strength of its size.
+    tasks = min(shards * len(names), max(spark.sparkContext.defaultParallelism, slots // TASK_SLOTS))
+    taken = (draws.where("draws > 0").repartition(tasks, "shard", "number")
+             .mapInPandas(to_blocks, "shard long, slot long, pass int, number int, block long"))
     last = (F.col("begin") + F.col("size") - 1) / block_words
     held = placed.where("size > 0").withColumn("block", F.explode(F.sequence(
         F.floor(F.col("begin") / block_words), F.floor(last))))
     start = F.greatest(F.lit(0), F.col("block") * block_words - F.col("begin"))
     end = F.least("size", (F.col("block") + 1) * block_words - F.col("begin"))
-    pieces = (taken.join(held, ["number", "block"])
+    pieces = (taken.hint("merge").join(held, ["number", "block"])
               .select("shard", "slot", "pass", "doc_id", "source", "size", start.alias("start"),
                       (end - start).alias("words")))
     return placed, pieces
