@@ -16,4 +16,5 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, parts: int, he
     chosen = (labels.where(F.col(label).isin(0, 1) & (remainder("doc_id", parts) != held_out))
               .select("doc_id", F.col(label).cast("int").alias("label")).dropDuplicates(["doc_id"])
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
+    # At most ``rows`` pairs of numbers, so the texts need no shuffle.
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
