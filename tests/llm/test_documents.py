@@ -252,3 +252,9 @@ def test_page_is_laid_out(spark):
                                    (5, "<div>" * 5000 + "deep", "u")], "page_id long, html string, text string")
     found = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
     assert found == {1: RENDERED, 2: None, 3: "", 4: "plain < text", 5: "deep"}
+
+
+def test_stray_quotes_and_tables_in_tables():
+    assert html_text.html_text('<a href="x"">one</a> and <a title=\'a>b\' href="y">two</a>') == "one and two"
+    nested = html_text.html_text("<table><tr><td>a<td>b" * 3000 + "deep")
+    assert nested.split() == ["a", *["b", "a"] * 2999, "bdeep"]

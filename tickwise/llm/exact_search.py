@@ -1,7 +1,8 @@
 """Exact search for the largest inner products, longest vectors first.
 
 Candidates are dealt to blocks by descending length. The longest vectors of all give every query a score that its
-results must reach. Blocks are then searched with it, pruned by length and by partial sums of rotated components.
+results must reach. A query goes to the blocks whose longest vector can reach it. There, candidates are pruned by length
+and by partial sums of rotated components.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.vector_blocks import BLOCK_ROWS, matrix, principal_axes, search_blocks, usable_vectors
+from tickwise.llm.vector_blocks import BLOCK_ROWS, SLACK, matrix, principal_axes, search_blocks, usable_vectors
 from tickwise.session import materialize
 from tickwise.sources.tables import read_table
 
@@ -38,15 +39,19 @@ def largest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10)
             scores = matrix(batch["vector"]) @ lead.T if len(batch) else np.zeros((0, len(lead)))
             scores[batch["id"].to_numpy()[:, None] == lead_ids] = -np.inf
             scores = np.sort(np.hstack([scores, np.full((len(batch), k), -np.inf)]), axis=1)
-            yield batch.assign(least=scores[:, -k])
+            lengths = np.linalg.norm(matrix(batch["vector"]), axis=1)
+            within = np.outer(lengths, longest) * (1 + SLACK) + SLACK >= scores[:, -k, None]
+            yield batch.assign(least=scores[:, -k], blocks=[numbers[w] for w in within])
 
     blocks = -(-count // BLOCK_ROWS)
     dealt = materialize(rows.repartitionByRange(blocks, F.desc("square"), "id")
-                        .select(F.spark_partition_id().alias("block"), "id", "vector"))
-    numbers = dealt.select("block").distinct().agg(F.collect_list("block")).first()[0]
-    everywhere = (queries.select("id", "vector").mapInPandas(with_least, "id long, vector array<double>, least double")
-                  .withColumn("block", F.explode(F.lit(numbers))))
-    return search_blocks(dealt, everywhere, k, axes, -(-asked // BLOCK_ROWS))
+                        .select(F.spark_partition_id().alias("block"), "square", "id", "vector"))
+    bounds = dealt.groupBy("block").agg(F.sqrt(F.max("square"))).collect()
+    numbers, longest = np.array([b[0] for b in bounds]), np.array([b[1] for b in bounds])
+    sent = (queries.select("id", "vector")
+            .mapInPandas(with_least, "id long, vector array<double>, least double, blocks array<int>")
+            .select(F.explode("blocks").alias("block"), "id", "vector", "least"))
+    return search_blocks(dealt.drop("square"), sent, k, axes, -(-asked // BLOCK_ROWS))
 
 
 def largest_scores(spark, tables_dir: str) -> DataFrame:

@@ -30,11 +30,12 @@ CLOSES = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl
           "thead": ("thead tbody tfoot tr td th caption", "table"), "body": ("head", "html")}
 CLOSES |= {tag: ("p", "td th li button table div") for tag in BLOCK - {"html", "body", "li", "dt", "dd", "tr", "option", "caption"}}
 CLOSES = {tag: (frozenset(ended.split()), frozenset(shield.split())) for tag, (ended, shield) in CLOSES.items()}
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)", re.S)
 INVISIBLE = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 START = re.compile(r"start\s*=\s*[\"']?(-?\d+)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 GAP = "  "
+TABLE_DEPTH = 20         # tables inside so many others are laid out as plain blocks
 
 
 class Element:
@@ -116,8 +117,9 @@ class Page:
         return "\n".join(self.lines).strip("\n")
 
 
-def render(root: Element) -> str:
-    """Visible text of a tree. Nesting of any depth is walked without recursion, except for tables in tables."""
+def render(root: Element, depth: int = 0) -> str:
+    """Visible text of a tree within ``depth`` tables. Nesting of any depth is walked without recursion, except for the
+    outer ``TABLE_DEPTH`` tables in tables."""
     page, lists, pre = Page(), [], 0
     work = [(child, False) for child in reversed(root.children)]
     while work:
@@ -140,14 +142,16 @@ def render(root: Element) -> str:
             continue
         if tag in BLOCK:
             page.end_line(tag in APART and not (lists and tag in ("ul", "ol")))
-            if tag == "table":
-                for line in table_lines(node):
+            if tag == "table" and depth < TABLE_DEPTH:
+                for line in table_lines(node, depth + 1):
                     page.line = line
                     page.end_line()
                 page.end_line(apart=True)
                 continue
             work.append((node, True))
-        if tag in ("ul", "ol", "menu"):
+        if tag in ("td", "th"):
+            page.write(" ")
+        elif tag in ("ul", "ol", "menu"):
             first = START.search(node.attributes)
             lists = [*lists, int(first[1]) if first else 1] if tag == "ol" else [*lists, None]
         elif tag == "li":
@@ -160,7 +164,7 @@ def render(root: Element) -> str:
     return page.text()
 
 
-def table_lines(table: Element) -> list[str]:
+def table_lines(table: Element, depth: int) -> list[str]:
     """Lines of a table: caption, then rows with their cells padded to the width of the column."""
     rows, lines, work = [], [], list(reversed(table.children))
     while work:
@@ -173,9 +177,9 @@ def table_lines(table: Element) -> list[str]:
         elif node.tag in ("td", "th"):
             if not rows:
                 rows.append([])
-            rows[-1].append(SPACE.sub(" ", render(node)).strip())
+            rows[-1].append(SPACE.sub(" ", render(node, depth)).strip())
         elif node.tag == "caption":
-            lines.append(render(node))
+            lines.append(render(node, depth))
         else:
             if node.tag == "tr":
                 rows.append([])
