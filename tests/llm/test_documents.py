@@ -85,6 +85,35 @@ def test_repeated_passage_goes_wherever_it_stands(spark):
     assert {r["doc_id"] for r in left.collect()} == {0, 1, 3, 4}
 
 
+def cut_texts(spark, texts):
+    return [r["text"] for r in repeated_text.remove_repeated_passages(docs_of(spark, texts)).orderBy("doc_id").collect()]
+
+
+def test_copied_passage_of_short_lines_goes(spark):
+    verse = "\n".join(f"Oh {word}!" for word in "one two three four five six seven eight nine ten eleven twelve thirteen".split())
+    signs = "".join(chr(0x4E00 + 37 * i) for i in range(40))
+    assert cut_texts(spark, [f"Start.\n{verse}", f"Other.\n{verse}\nEnd.", f"{signs}。", f"x {signs} y"]) == [
+        f"Start.\n{verse}", "Other.\nEnd.", f"{signs}。", "x y"]
+
+
+def test_repeated_windows_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    pool = [" ".join(rng.choice(list("abcdefghij"), 60)) for _ in range(6)]
+    texts = []
+    for _ in range(40):
+        parts = [p[2 * int(a):2 * int(a) + 2 * int(n)] for p, a, n in zip(rng.permutation(pool), rng.integers(0, 30, 3), rng.integers(5, 60, 3))]
+        texts.append(" ".join(" ".join(parts).split()))
+    seen, wanted = {}, []
+    for i, text in enumerate(texts):
+        words, gone = text.split(), set()
+        for at in range(len(words) - 24):
+            first = seen.setdefault(tuple(words[at:at + 25]), (i, at))
+            if first[0] != i or at - first[1] >= 25:
+                gone.update(range(at, at + 25))
+        wanted.append([w for n, w in enumerate(words) if n not in gone])
+    assert [t.split() for t in cut_texts(spark, texts)] == wanted and sum(map(len, wanted)) < sum(len(t.split()) for t in texts)
+
+
 def test_repeated_passages_of_odd_rows(spark, odd):
     found = repeated_text.remove_repeated_passages(odd, min_words=5)
     assert found.count() == odd.count() and set(found.columns) == set(odd.columns)

@@ -1,9 +1,11 @@
-"""Removal of passages that an earlier document already holds, found by hashing normalised text units.
+"""Removal of passages that an earlier document already holds, wherever they start and end.
 
-A unit is a sentence or a line, whichever ends first, so a passage is found both as a paragraph of its own and inside
-a longer one. Units are lower-cased and their white space is collapsed before hashing. Of every digest the earliest
-occurrence (smallest id, then position) stays. A later one goes if it belongs to a run of repeated units of at least
-``min_words`` words, which leaves phrases that any two documents may share.
+A passage is a run of ``min_words`` words or more. Letter case and white space don't count; in scripts written without
+spaces every character is a word. Of every window of ``min_words`` words the earliest occurrence (smallest id, then
+position) stays, and the words of all later ones go. So nothing goes that no earlier text holds.
+
+Most windows occur once. To hash only the others, short seeds are looked up first: every window holds the seed with the
+smallest hash in it, so two equal windows share one.
 """
 
 from __future__ import annotations
@@ -19,40 +21,77 @@ from pyspark.sql import functions as F
 
 from tickwise.sources.tables import read_table
 
-UNIT_END = re.compile(r"(?<=\n)|(?<=[.!?]\s)")
-SHORT = 3           # units of so few words are not looked up; they go or stay with the units around them
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+SPACELESS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{SPACELESS}]|[^\s{SPACELESS}]+")
 MIN_WORDS = 25
+SEED_WORDS = 8
+BASES = 0x9E3779B97F4A7C13, 0xC2B2AE3D27D4EB4B
 NO_ID = (1 << 63) - 1
-TEXTS = 500         # texts whose digests are held at once
+TEXTS = 100         # texts whose digests are held at once
+WHOLE = -1          # stands for all windows of a text
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    text = (text or "").lower()
+    words = text.split() if text.isascii() else WORD.findall(text)
+    return np.fromiter((xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace")) for w in words), np.uint64, len(words))
+
+
+def window_digests(hashes: np.ndarray, size: int, base: int) -> np.ndarray:
+    """A 64-bit digest of every ``size`` words in a row."""
+    digests = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
+    for i in range(size):
+        digests = digests * np.uint64(base) + hashes[i:i + len(digests)]
+    return digests
+
+
+def window_seeds(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every window the position of its seed, and the digests of all words in a row that could be one."""
+    size = min(SEED_WORDS, min_words)
+    digests, width = window_digests(hashes, size, BASES[0]), min_words - size + 1
+    if len(digests) < width:
+        return np.zeros(0, np.int64), digests
+    least = np.lib.stride_tricks.sliding_window_view(digests, width).argmin(axis=1)
+    return least + np.arange(len(least)), digests
+
+
+def text_seeds(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and digests of the different seeds."""
+    at, digests = window_seeds(word_hashes(text), min_words)
+    at = np.unique(at)
+    return at.astype(np.int32), digests[at].view(np.int64)
 
 
-def text_units(text: str | None) -> list[str]:
-    """The text cut after each line break and sentence; joined, the units give the text again."""
-    return [u for u in UNIT_END.split(text or "") if u]
+def text_windows(text: str, seeds: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and 128-bit digests of the windows whose seed is at one of the given positions."""
+    hashes = word_hashes(text)
+    at = np.flatnonzero(np.isin(window_seeds(hashes, min_words)[0], seeds))
+    return at.astype(np.int32), *(window_digests(hashes, min_words, base)[at].view(np.int64) for base in BASES)
 
 
-def unit_digests(text: str | None):
-    """Positions and 128-bit digests of the units that are long enough to be looked up."""
-    for at, unit in enumerate(text_units(text)):
-        words = unit.lower().split()
-        if len(words) > SHORT:
-            yield at, xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
+def repeated_spans(text: str, windows, min_words: int) -> list[tuple[int, int]]:
+    """Character spans of the words in the windows at the given positions, each with the white space after it."""
+    starts = [m.start() for m in WORD.finditer(text)] + [len(text)]
+    windows, runs = range(len(starts) - min_words) if WHOLE in windows else sorted(windows), []
+    for at in windows:
+        if runs and at <= runs[-1][1]:
+            runs[-1][1] = at + min_words
+        else:
+            runs.append([at, at + min_words])
+    return [(starts[a] if a else 0, starts[b]) for a, b in runs]
 
 
-def repeated_spans(text: str, repeated, min_words: int) -> list[tuple[int, int]]:
-    """Character spans of the runs of ``repeated`` unit positions that hold ``min_words`` words or more."""
-    repeated, spans, start, end, words, at = set(repeated), [], None, 0, 0, 0
-    for position, unit in enumerate(text_units(text)):
-        size = len(unit.split())
-        if position in repeated:
-            start = at if start is None else start
-            words, end = words + size, at + len(unit)
-        elif size > SHORT:
-            if words >= min_words:
-                spans.append((start, end))
-            start, words = None, 0
-        at += len(unit)
-    return spans + [(start, end)] * (words >= min_words)
+def digest_rows(find, inputs: list[str], names: list[str]):
+    """For ``mapInArrow``: ``rank``, ``version`` and the columns ``names`` that ``find`` makes of each row's ``inputs``."""
+    def rows(batches):
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
+            found = [find(*row) for row in zip(*(batch[name].to_pylist() for name in inputs))]
+            row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+            yield pa.record_batch([batch["__rank"].take(row), batch["__version"].take(row),
+                                   *(pa.array(np.concatenate(part)) for part in zip(*found))],
+                                  names=["rank", "version", *names])
+    return rows
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -63,40 +102,48 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Every row and every other column stays. NULL and empty texts are returned as they are with nothing removed. Rows
     without an id rank last. Exact repeats of a row, id included, are one document and keep the same text.
     """
-    rank, version = F.coalesce(F.col(id_col), F.lit(NO_ID)), F.xxhash64(text_col)
-
-    def digests(batches):
-        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, max(1, b.num_rows), TEXTS)):
-            found = [list(unit_digests(t.as_py())) for t in batch["text"]]
-            keys = np.frombuffer(b"".join(d for units in found for _, d in units), "<i8").reshape(-1, 2)
-            row = np.repeat(np.arange(len(found)), [len(units) for units in found])
-            owners = [batch[name].take(pa.array(row)) for name in ("rank", "version")]
-            positions = np.array([at for units in found for at, _ in units], "int32")
-            yield pa.record_batch([*owners, pa.array(positions), pa.array(keys[:, 0]), pa.array(keys[:, 1])],
-                                  names=["rank", "version", "unit", "high", "low"])
-
-    units = (docs.select(rank.alias("rank"), version.alias("version"), F.col(text_col).alias("text"))
-             .mapInArrow(digests, "rank long, version long, unit int, high long, low long"))
-    earliest = (units.groupBy("high", "low").agg(F.min(F.struct("rank", "unit")).alias("first"),
-                                                 F.count("*").alias("uses"))
+    keys, key, place = ["__rank", "__version"], ["rank", "version"], F.struct("rank", "version", "at")
+    keyed = (docs.drop("removed").withColumn("__rank", F.coalesce(F.col(id_col), F.lit(NO_ID)))
+             .withColumn("__version", F.xxhash64(text_col)))
+
+    # Later copies of a whole text need no windows.
+    same = ["version", "check"]
+    whole = keyed.select(F.col("__rank").alias("rank"), F.col("__version").alias("version"), F.hash(text_col).alias("check"))
+    copies = (whole.join(whole.groupBy(same).agg(F.min("rank").alias("first")), same).where("rank > first")
+              .select(key).distinct())
+
+    seeds = (keyed.select(*keys, F.col(text_col).alias("text"))
+             .mapInArrow(digest_rows(lambda text: text_seeds(text, min_words), ["text"], ["at", "seed"]),
+                         "rank long, version long, at int, seed long"))
+    shared = (seeds.groupBy("seed").agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("version", "at")))
+              .where("min_version != max_version OR min_at != max_at").select("seed"))
+    near = (seeds.join(shared, "seed").groupBy(key).agg(F.collect_set("at").alias("__seeds"))
+            .join(copies, key, "left_anti").withColumnsRenamed(dict(zip(key, keys))))
+    # All columns go along, so that the last join can use the same shuffled rows.
+    windows = keyed.join(near, keys).mapInArrow(
+        digest_rows(lambda text, seeds: text_windows(text, seeds, min_words), [text_col, "__seeds"], ["at", "high", "low"]),
+        "rank long, version long, at int, high long, low long")
+    earliest = (windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
                 .where("uses > 1").select("high", "low", "first"))
-    later = (units.join(earliest, ["high", "low"]).where(F.struct("rank", "unit") != F.col("first"))
-             .groupBy("rank", "version").agg(F.collect_set("unit").alias("repeated")))
+    # A window that overlaps its own first occurrence, as in "la la la", is part of it.
+    apart = ((F.col("rank") != F.col("first.rank")) | (F.col("version") != F.col("first.version"))
+             | (F.col("at") >= F.col("first.at") + min_words))
+    later = (windows.join(earliest, ["high", "low"]).where(apart).groupBy(key).agg(F.collect_set("at").alias("repeated"))
+             .unionByName(copies.withColumn("repeated", F.array(F.lit(WHOLE)))))
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
     def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         out = []
-        for text, units in zip(texts, repeated):
-            gone = [] if units is None else repeated_spans(text, units, min_words)
+        for text, windows in zip(texts, repeated):
+            gone = [] if text is None else repeated_spans(text, windows, min_words)
             for start, end in reversed(gone):
                 text = text[:start] + text[end:]
             out.append((text if gone else None, [{"start": a, "end": b} for a, b in gone]))
         return pd.DataFrame(out, columns=["text", "removed"])
 
-    joined = (docs.drop("removed").withColumn("__rank", rank).withColumn("__version", version)
-              .join(later.select(F.col("rank").alias("__rank"), F.col("version").alias("__version"),
-                                 F.col("repeated").alias("__repeated")), ["__rank", "__version"], "left"))
-    # Only texts with repeated units travel to Python.
+    joined = keyed.join(later.select(F.col("rank").alias("__rank"), F.col("version").alias("__version"),
+                                     F.col("repeated").alias("__repeated")), keys, "left")
+    # Only texts with repeated windows travel to Python.
     text = F.when(F.col("__repeated").isNotNull(), F.col(text_col))
     return (joined.withColumn("__cut", cut(text, F.col("__repeated")))
             .withColumn(text_col, F.coalesce("__cut.text", text_col)).withColumn("removed", F.col("__cut.removed"))
