@@ -96,6 +96,12 @@ def test_copied_passage_of_short_lines_goes(spark):
         f"Start.\n{verse}", "Other.\nEnd.", f"{signs}。", "x y"]
 
 
+def test_new_short_lines_between_copied_passages_stay(spark):
+    first, second = (" ".join(f"Sentence {n} of the {name} part." for n in range(8)) for name in ("upper", "lower"))
+    new = "apple\npear\nplum\n"
+    assert cut_texts(spark, [f"{first}\n{second}", f"{first}\n{new}{second}"])[1] == new
+
+
 def test_repeated_windows_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     pool = [" ".join(rng.choice(list("abcdefghij"), 60)) for _ in range(6)]
