@@ -102,6 +102,13 @@ def test_new_short_lines_between_copied_passages_stay(spark):
     assert cut_texts(spark, [f"{first}\n{second}", f"{first}\n{new}{second}"])[1] == new
 
 
+def test_length_of_the_shared_words_decides(spark):
+    shared = " ".join(f"w{i}" for i in range(12)) + ". " + " ".join(f"v{i}" for i in range(13))
+    short = " ".join(f"u{i}" for i in range(24))
+    texts = [f"Here begins {shared} and goes on. {short} one", f"There starts {shared} but ends. {short} two"]
+    assert cut_texts(spark, texts) == [texts[0], f"There starts but ends. {short} two"]
+
+
 def test_repeated_windows_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     pool = [" ".join(rng.choice(list("abcdefghij"), 60)) for _ in range(6)]
