@@ -69,6 +69,7 @@ def test_near_duplicates_of_odd_rows(spark, odd):
     assert found == sorted([(1, 1), (1, 1), (2, 2), (3, 2), (4, 2), (None, None), (5, 5), (6, 1)], key=str)
     kept = simhash.drop_near_duplicates(spark, odd, "")
     assert kept.columns == odd.columns and {r["doc_id"] for r in kept.collect()} == {1, 2, 5, None}
+    assert kept.count() == 4
     assert simhash.simhash_components(odd.limit(0)).count() == 0
 
 
@@ -85,6 +86,14 @@ def test_repeated_passage_goes_wherever_it_stands(spark):
     assert {r["doc_id"] for r in left.collect()} == {0, 1, 3, 4}
 
 
+def test_one_row_of_a_group_is_kept_without_ids_too(spark):
+    text = " ".join(f"word{i}" for i in range(400))
+    rows = [(None, text, "en", "a", 1), (None, text, "en", "b", 1), (None, text + " end", "en", "a", 1), (7, "other", "en", "a", 1),
+            (None, "other", "en", "a", 1), (7, "other", "en", "a", 1)]
+    kept = simhash.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(r["doc_id"] or 0 for r in kept) == [0, 7]
+
+
 def cut_texts(spark, texts):
     return [r["text"] for r in repeated_text.remove_repeated_passages(docs_of(spark, texts)).orderBy("doc_id").collect()]
 

@@ -176,6 +176,16 @@ def near_duplicate_components(spark, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id. Rows without an id stay."""
-    kept = simhash_components(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
+    """One row of each near-duplicate group: of the smallest id, then the smallest hash of the text.
+
+    Rows without an id come last in their group, and link texts like any other. Exact repeats of a row are one document.
+    """
+    keyed = (docs.withColumn("__rank", F.coalesce("doc_id", F.lit((1 << 63) - 1)))
+             .withColumn("__version", F.xxhash64("text")))
+    prints = materialize(keyed.select("__rank", "__version", fingerprint_column(F.col("text"), 4).alias("fingerprint")))
+    nodes = materialize(prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct())
+    groups = connected_components(fingerprint_links(nodes, 4)).withColumnRenamed("node", "fingerprint")
+    kept = (prints.join(groups, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint"))
+            .agg(F.min(F.struct("__rank", "__version")).alias("first")).select("first.*"))
+    return (keyed.join(kept, ["__rank", "__version"], "left_semi").dropDuplicates(["__rank", "__version"])
+            .select(*docs.columns))
