@@ -305,6 +305,17 @@ def test_page_is_laid_out(spark):
     assert found == {1: RENDERED, 2: None, 3: "", 4: "plain < text", 5: "deep"}
 
 
+def test_only_hidden_elements_are_left_out():
+    for tag in ('<b title="a hidden gem">', '<b class="box hidden lg">', '<b style="overflow: hidden !important">',
+                '<b data-style="display:none">', '<b hidden style="display: inline">'):
+        assert html_text.html_text(f"{tag}seen</b>") == "seen", tag
+    for tag in ("<b hidden>", '<b class=x HIDDEN="">', "<b style='color:red; Display : none'>", "<b style=visibility:hidden>"):
+        assert html_text.html_text(f"{tag}unseen</b>") == "", tag
+    shown = html_text.html_text("<math><mi>x</mi><mo>=</mo><mn>2</mn></math> <svg><defs/><title>no</title><text>Label</text></svg>"
+                                "<select><option>One<option>Two</select>")
+    assert shown == "x=2 Label\nOne\nTwo"
+
+
 def test_stray_quotes_and_tables_in_tables():
     assert html_text.html_text('<a href="x"">one</a> and <a title=\'a>b\' href="y">two</a>') == "one and two"
     nested = html_text.html_text("<table><tr><td>a<td>b" * 3000 + "deep")

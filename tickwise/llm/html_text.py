@@ -18,8 +18,8 @@ from tickwise.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = frozenset("head script style template noscript iframe object audio video canvas svg math datalist select noembed "
-                   "noframes param title".split())
+HIDDEN = frozenset("head script style template noscript iframe object audio video canvas datalist noembed noframes "
+                   "param title desc metadata defs symbol annotation annotation-xml".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
 BLOCK = APART | frozenset("html body address article aside center dd details dialog div dt fieldset figcaption footer form "
                           "header hgroup legend li main menu nav section summary tr caption option".split())
@@ -31,8 +31,9 @@ CLOSES = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl
 CLOSES |= {tag: ("p", "td th li button table div") for tag in BLOCK - {"html", "body", "li", "dt", "dd", "tr", "option", "caption"}}
 CLOSES = {tag: (frozenset(ended.split()), frozenset(shield.split())) for tag, (ended, shield) in CLOSES.items()}
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)", re.S)
-INVISIBLE = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-START = re.compile(r"start\s*=\s*[\"']?(-?\d+)", re.I)
+ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"'][^\s>]*)))?")
+MAY_HIDE = re.compile("hidden|style", re.I)
+START = re.compile(r"\s*(-?\d+)")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 GAP = "  "
 TABLE_DEPTH = 20         # tables inside so many others are laid out as plain blocks
@@ -45,6 +46,27 @@ class Element:
         self.tag, self.attributes, self.children = tag, attributes, []
 
 
+def attribute_values(attributes: str) -> dict[str, str]:
+    """Values by lower-case name; of a repeated name the first counts."""
+    return {name.lower(): unescape("".join(values)) for name, *values in reversed(ATTRIBUTE.findall(attributes))}
+
+
+def is_hidden(node: Element) -> bool:
+    """Whether a browser shows nothing of an element, by its tag, its ``hidden`` attribute or its own style."""
+    if node.tag in HIDDEN:
+        return True
+    if not MAY_HIDE.search(node.attributes):
+        return False
+    values, style = attribute_values(node.attributes), {}
+    for declaration in values.get("style", "").lower().split(";"):
+        name, _, value = declaration.partition(":")
+        value, important, _ = value.partition("!")
+        if important or not style.get(name.strip(), ("", ""))[1]:
+            style[name.strip()] = value.strip(), important
+    display, visibility = (style.get(name, ("", ""))[0] for name in ("display", "visibility"))
+    return display == "none" or visibility in ("hidden", "collapse") or "hidden" in values and not display
+
+
 def parse(html: str) -> Element:
     """Tree of elements and texts. Any input gives a tree; end tags without a start tag are ignored."""
     root, at, lower = Element(""), 0, None
@@ -74,6 +96,8 @@ def parse(html: str) -> Element:
             del open_[level:]
         element = Element(tag, match[3])
         open_[-1].children.append(element)
+        if match[3].endswith("/") and tag not in VOID and any(e.tag in ("svg", "math") for e in open_):
+            continue                                   # only there a slash ends an element
         if tag in RAW:
             lower = lower or html.lower()
             close = lower.find(f"</{tag}", at)
@@ -133,7 +157,7 @@ def render(root: Element, depth: int = 0) -> str:
             pre -= tag == "pre"
             page.end_line(tag in APART and not (lists and tag in ("ul", "ol")))
             continue
-        if tag in HIDDEN or node.attributes and INVISIBLE.search(node.attributes):
+        if is_hidden(node):
             continue
         if tag == "br":
             page.end_line(force=True)
@@ -149,10 +173,10 @@ def render(root: Element, depth: int = 0) -> str:
                 page.end_line(apart=True)
                 continue
             work.append((node, True))
-        if tag in ("td", "th"):
+        if tag in ("td", "th", "text"):
             page.write(" ")
         elif tag in ("ul", "ol", "menu"):
-            first = START.search(node.attributes)
+            first = START.match(attribute_values(node.attributes).get("start", ""))
             lists = [*lists, int(first[1]) if first else 1] if tag == "ol" else [*lists, None]
         elif tag == "li":
             number = lists[-1] if lists else None
@@ -172,7 +196,7 @@ def table_lines(table: Element, depth: int) -> list[str]:
         if isinstance(node, str):
             if node.strip():
                 lines.append(SPACE.sub(" ", node).strip())
-        elif node.tag in HIDDEN or node.attributes and INVISIBLE.search(node.attributes):
+        elif is_hidden(node):
             continue
         elif node.tag in ("td", "th"):
             if not rows:
