@@ -188,6 +188,16 @@ def test_toxicity_on_held_out_and_misspelled_texts(spark, odd):
     assert blank.count() == odd.count() and blank.where("toxicity = 0").count() == odd.count()
 
 
+def test_short_terms_are_learned_and_found_beside_marks(spark):
+    docs, labels = toxic_table(spark)
+    docs = docs.withColumn("text", F.regexp_replace("text", "gloopster", "zub"))
+    extra = spark.createDataFrame([(1000 + i, t, "en", "a", 1) for i, t in enumerate(["a zub's end", "this/zub", "you.zub", "zubr"])], DOCS)
+    scores = {r["doc_id"]: r["toxicity"] for r in toxicity.score_toxicity(docs.union(extra), labels).collect()}
+    assert [scores[i] >= 0.3 for i in (0, 1, 1000, 1001, 1002, 1003)] == [True, False, True, True, True, False]
+    found = toxicity.toxic_finds(toxicity.Finder([("gloop", False), ("snarf", False)]), "gloop/snarf gl-op")
+    assert [f[:3] for f in found] == [(0, "gloop", 0), (0, "snarf", 0), (1, "gloop", 1)]
+
+
 def test_quoted_terms_are_a_kind_of_their_own():
     finder = toxicity.Finder([("gloop", False)])
     assert [f[3] for f in toxicity.toxic_finds(finder, 'he said "what a gloop indeed" but gloop it is')] == [True, False]

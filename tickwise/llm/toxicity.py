@@ -9,6 +9,7 @@ within a window of words add up; those inside quotation marks are judged as a ki
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,6 +29,7 @@ WINDOW = 12              # words on either side that count as context
 CACHE = 200_000          # words whose finds a task remembers
 THRESHOLD = 0.3
 OPENING, CLOSING = "\"'“‘«„‹", "\"'”’»“›"
+WORD = re.compile(r"[^\W_]+")    # letters and digits, as the terms are learned
 MARKS = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])) + OPENING + CLOSING + "…¿¡–—"
 
 
@@ -82,6 +84,7 @@ class Finder(dict):
         self.starts = {term[:2] for term in fuzzy}
         self.ends = {term[len(term) // 2:][-3:] for term in fuzzy}
         self.exact = {term[:STEM[0]] for term, _ in terms}
+        self.tokens = TokenFinds(self)
 
     def __missing__(self, token: str):
         if len(self) >= CACHE:
@@ -92,6 +95,21 @@ class Finder(dict):
         return found
 
 
+class TokenFinds(dict):
+    """Remembers the finds in each raw token: in its words, as in "this/that", or else in the token as a whole."""
+
+    def __init__(self, finder: Finder):
+        super().__init__()
+        self.finder = finder
+
+    def __missing__(self, token: str) -> list[tuple[str, int]]:
+        if len(self) >= CACHE:
+            self.clear()
+        words = WORD.findall(token)
+        finds = self[token] = [f for f in map(self.finder.__getitem__, words) if f] or [f for f in [self.finder[token]] if f]
+        return finds
+
+
 def is_quoted(tokens: list[str], at: int) -> bool:
     """Whether quotation marks open before and close after a token, within the window."""
     def outside(steps, own, other):
@@ -110,7 +128,7 @@ def is_quoted(tokens: list[str], at: int) -> bool:
 def toxic_finds(finder: Finder, text: str | None) -> list[tuple[int, str, int, bool]]:
     """Position, term, edits and whether quoted, of every find in a text."""
     tokens = (text or "").lower().split()
-    return [(i, *found, is_quoted(tokens, i)) for i, found in enumerate(map(finder.__getitem__, tokens)) if found]
+    return [(i, *found, is_quoted(tokens, i)) for i, finds in enumerate(map(finder.tokens.__getitem__, tokens)) for found in finds]
 
 
 def window_score(finds, precision: dict, clean: float) -> float:
@@ -133,7 +151,7 @@ def learn_terms(rows: DataFrame) -> list[tuple[str, bool]]:
     tokens = rows.select(F.split(F.lower("text"), r"[^\p{L}\p{N}]+").alias("word"), "label")
     # A word counts once after each different word, so copies of one document don't pass for evidence.
     pairs = (tokens.select(F.explode(F.arrays_zip(F.concat(F.array(F.lit("")), "word").alias("before"), "word")).alias("p"),
-                           "label").select("p.*", "label").where(F.length("word") >= STEM[0])
+                           "label").select("p.*", "label").where("word != ''")
              .groupBy("before", "word").agg(F.min("label").alias("label")))
     words = materialize(pairs.groupBy("word").agg(F.count("*").alias("uses"), F.sum("label").alias("toxic")))
     total, toxic = words.agg(F.sum("uses"), F.sum("toxic")).first()
@@ -141,7 +159,7 @@ def learn_terms(rows: DataFrame) -> list[tuple[str, bool]]:
         return []
     base = toxic / total
     lengths = F.sequence(F.lit(STEM[0]), F.least(F.lit(STEM[1]), F.length("word")))
-    stems = (words.select("*", F.explode(lengths).alias("n")).groupBy(F.expr("left(word, n)").alias("word"))
+    stems = (words.where(F.length("word") >= STEM[0]).select("*", F.explode(lengths).alias("n")).groupBy(F.expr("left(word, n)").alias("word"))
              .agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"), F.count("*").alias("forms"))
              .where("forms >= 3").drop("forms"))
     share = F.col("toxic") / F.col("uses")
