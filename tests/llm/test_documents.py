@@ -244,6 +244,13 @@ def test_mix_meets_targets_and_spares_no_document(spark):
     assert again.exceptAll(pieces).count() == 0 and again.count() == pieces.count()
 
 
+def test_documents_without_ids_are_mixed_one_by_one(spark, scratch):
+    rows = [(None, f"word{i} one two", "en", "a", 13) for i in range(5)] + [(1, "these are four words", "en", "b", 20)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{scratch}/documents.parquet")
+    found = mixing.mixed_word_counts(spark, scratch).collect()
+    assert sorted((r["size"], r["source_size"], r["taken"]) for r in found) == [(3, 15, 3)] * 5 + [(4, 4, 8)]
+
+
 def test_mixed_texts_are_stretches_of_the_documents(spark, odd):
     mixed = mixing.mix_documents(spark, odd, "")
     assert mixed.columns == odd.columns

@@ -68,24 +68,28 @@ def permuted(index: np.ndarray, size: int, key: np.ndarray) -> np.ndarray:
 def word_places(docs: DataFrame, sources: DataFrame) -> DataFrame:
     """Where each document's words begin in its source's stream: documents in order of a hash bucket and id."""
     buckets = max(1, docs.count() // BUCKET_ROWS)
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("version"))
     placed = (docs.join(F.broadcast(sources), docs["source"].eqNullSafe(sources["name"])).drop("name")
-              .withColumn("bucket", F.pmod(F.xxhash64("doc_id", "size"), F.lit(buckets))))
+              .withColumn("bucket", F.pmod(F.xxhash64("doc_id", "size", unnamed), F.lit(buckets))))
     sums = placed.groupBy("number", "bucket").agg(F.sum("size").alias("words"))
     before = sums.select("number", "bucket", F.expr("sum(words) over (partition by number order by bucket) - words")
                          .alias("before"))
-    inside = F.expr("sum(size) over (partition by number, bucket order by doc_id, size rows unbounded preceding) - size")
+    inside = F.expr("sum(size) over (partition by number, bucket order by doc_id, size, version rows unbounded preceding) - size")
     return (placed.withColumn("inside", inside).join(before, ["number", "bucket"])
             .withColumn("begin", F.col("before") + F.col("inside")).drop("bucket", "before", "inside"))
 
 
 def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, weights=WEIGHTS, total: float = TOTAL,
                 limit: float = LIMIT, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Mix ``docs(doc_id, source, size)``; returns the documents with their source's size and target, and the pieces.
+    """Mix ``docs(doc_id, source, size, version)``; returns the documents with their source's size and target, and the pieces.
 
-    A piece is ``shard, slot, pass, doc_id, source, size, start, words``: words of a document that a slot of an output
+    ``version``, which may be left out, is a hash of the text that tells documents without an id apart.
+    A piece is ``shard, slot, pass, doc_id, version, source, size, start, words``: words of a document that a slot of an output
     shard takes; ``pass`` counts the uses of its block from 0. The result depends on the rows and the seed alone.
     Sources are few. Equal rows are one document; a NULL source is a source; documents of size 0 have no pieces.
     """
+    if "version" not in docs.columns:
+        docs = docs.withColumn("version", F.lit(0).cast("long"))
     docs = materialize(docs.distinct())
     sizes = {r[0]: r[1] for r in docs.groupBy("source").agg(F.sum("size")).collect()}
     targets = source_targets(sizes, weights, total, limit)
@@ -98,7 +102,7 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, weights=WEIGHTS
                                     "name string, number int, source_size long, target double")
     placed = materialize(word_places(docs, sources))
     if not quota.sum():
-        return placed, placed.limit(0).selectExpr("0L shard", "0L slot", "0 pass", "doc_id", "source", "size", "0L start",
+        return placed, placed.limit(0).selectExpr("0L shard", "0L slot", "0 pass", "doc_id", "version", "source", "size", "0L start",
                                                   "0L words")
     slots, chances = int(quota.sum()), quota / quota.sum()
     shards = -(-slots // SHARD_BLOCKS)
@@ -147,17 +151,19 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, weights=WEIGHTS
     start = F.greatest(F.lit(0), F.col("block") * block_words - F.col("begin"))
     end = F.least("size", (F.col("block") + 1) * block_words - F.col("begin"))
     pieces = (taken.hint("merge").join(held, ["number", "block"])
-              .select("shard", "slot", "pass", "doc_id", "source", "size", start.alias("start"),
+              .select("shard", "slot", "pass", "doc_id", "version", "source", "size", start.alias("start"),
                       (end - start).alias("words")))
     return placed, pieces
 
 
 def mixed_word_counts(spark, tables_dir: str) -> DataFrame:
     """How many words of each document the mix takes, beside the size and target of its source."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                                                             F.xxhash64("text").alias("version"))
     placed, pieces = mix_sources(docs)
-    taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    return (placed.join(taken, "doc_id", "left")
+    key = ["doc_id", "version", "source", "size"]
+    taken = pieces.groupBy(key).agg(F.sum("words").alias("taken")).withColumnsRenamed({c: f"__{c}" for c in key})
+    return (placed.join(taken, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in key], "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
@@ -166,17 +172,18 @@ def mix_documents(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
 
     Documents without words are in no mix and stay out.
     """
-    sized = docs.withColumn("__size", word_count(F.col("text")))
-    _, pieces = mix_sources(sized.select("doc_id", "source", F.col("__size").alias("size")), TEXT_BLOCK_WORDS)
-    by_place = "partition by doc_id, source, size, pass order by start"
+    sized = docs.withColumn("__size", word_count(F.col("text"))).withColumn("__version", F.xxhash64("text"))
+    _, pieces = mix_sources(sized.select("doc_id", "source", F.col("__size").alias("size"),
+                                         F.col("__version").alias("version")), TEXT_BLOCK_WORDS)
+    by_place = "partition by doc_id, version, source, size, pass order by start"
     begins = F.expr(f"CASE WHEN start = lag(start + words) over ({by_place}) THEN 0 ELSE 1 END")
     stretches = (pieces.withColumn("begins", begins).withColumn("stretch", F.expr(f"sum(begins) over ({by_place})"))
-                 .groupBy("doc_id", "source", "size", "pass", "stretch")
+                 .groupBy("doc_id", "version", "source", "size", "pass", "stretch")
                  .agg(F.min("start").alias("__start"), F.sum("words").alias("__words"))
                  .select(F.col("doc_id").alias("__doc"), F.col("source").alias("__source"), F.col("size").alias("__all"),
-                         "__start", "__words"))
+                         F.col("version").alias("__text"), "__start", "__words"))
     same = (F.col("doc_id").eqNullSafe(F.col("__doc")) & F.col("source").eqNullSafe(F.col("__source"))
-            & (F.col("__size") == F.col("__all")))
+            & (F.col("__size") == F.col("__all")) & (F.col("__version") == F.col("__text")))
     part = F.when(F.col("__words") == F.col("__size"), F.col("text")).otherwise(
         word_slice(F.col("text"), F.col("__start"), F.col("__words")))
     return (sized.join(stretches, same).withColumn("text", part)
