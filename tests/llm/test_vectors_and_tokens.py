@@ -36,7 +36,7 @@ def test_exact_search_equals_brute_force(spark, spread, monkeypatch):
 
 def test_odd_vectors_take_no_part(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0], 1), (100, None, 1), (200, [None, 1.0], 1), (3, [float("nan"), 1.0], 1),
-                                   (4, [float("inf"), 1.0], 1), (5, [0.0, 0.0], 1), (6, [3.0], 1), (7, [1.0, 1.0], None)],
+                                   (4, [float("inf"), 1.0], 1), (5, [0.0, 0.0], 1), (7, [1.0, 1.0], None)],
                                   "vec_id long, embedding array<double>, score int")
     rows = vector_blocks.usable_vectors(table, "vec_id", "embedding")
     assert {r["id"] for r in rows.collect()} == {0, 5, 7}

@@ -8,10 +8,12 @@ several. How many is measured on the sample, so that the wanted recall is reache
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.vector_blocks import BLOCK_ROWS, matrix, search_blocks, usable_vectors
+from tickwise.llm.vector_blocks import (BLOCK_ROWS, as_lists, as_matrix, common_width, ranked, search_blocks,
+                                        usable_vectors)
 from tickwise.session import materialize
 from tickwise.sources.tables import read_table
 
@@ -104,40 +106,56 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     """``query_id, rank, id, score``: about ``recall`` of the ``k`` largest inner products of each query.
 
     ``vectors(id, vector)`` are all searchable; ``queries(id, vector)`` never find their own id. Scores are exact and
-    ties go to the smaller id. Tables too small to be cut into parts that hold ``k`` rows each are searched whole.
+    ties go to the smaller id. The best of the sample count as found and set the score that a query starts from. A row
+    given twice is found once. Tables too small to be cut into parts that hold ``k`` rows each are searched whole.
     """
     rows = materialize(vectors)
-    count, asked = rows.count(), queries.count()
+    count, asked, width = rows.count(), queries.count(), common_width(rows)
     if not count or not asked:
         return queries.selectExpr("id query_id", "1 rank", "id", "0D score").limit(0)
-    sample = matrix([r[0] for r in rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").collect()])
+    drawn = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
+    sample_ids, sample = np.array([r["id"] for r in drawn]), np.array([r["vector"] for r in drawn]).reshape(-1, width)
     if len(sample) >= (NEIGHBOURS << LEVELS):
         model, visits = learn_parts(sample, recall)
-        ranked = model.ranked_parts
+        probable = model.ranked_parts
     else:
-        visits, ranked = 1, lambda x: np.zeros((len(x), 1), int)
+        visits, probable = 1, lambda x: np.zeros((len(x), 1), int)
 
     def place(batches):
         for batch in batches:
-            yield batch.assign(parts=list(ranked(matrix(batch["vector"]))[:, :1] if len(batch) else []))
+            yield batch.append_column("part", pa.array(probable(as_matrix(batch["vector"], width))[:, 0].astype(np.int32)))
+
+    placed = materialize(rows.select("id", "vector").mapInArrow(place, "id long, vector array<double>, part int"))
+    # A part is searched in blocks of bounded size, however many rows it has drawn.
+    pieces = np.zeros(1 << LEVELS, np.int64)
+    for part, size in placed.groupBy("part").count().collect():
+        pieces[part] = -(-size // BLOCK_ROWS)
+    first = np.cumsum(pieces) - pieces
+    lookup = lambda values: F.array(*(F.lit(int(v)) for v in values))[F.col("part")]
+    dealt = placed.select((lookup(first) + F.pmod(F.xxhash64("id"), lookup(pieces))).cast("int").alias("block"), "id", "vector")
 
     def send(batches):
         for batch in batches:
-            yield batch.assign(parts=list(ranked(matrix(batch["vector"]))[:, :visits] if len(batch) else []))
-
-    schema = "id long, vector array<double>, parts array<long>"
-    placed = materialize(rows.select("id", "vector").mapInPandas(place, schema).withColumn("part", F.col("parts")[0]))
-    sizes = {r["part"]: -(-r["count"] // BLOCK_ROWS) for r in placed.groupBy("part").count().collect()}
-    # A part is searched in blocks of bounded size, however many rows it has drawn.
-    pieces = F.create_map(*[F.lit(int(x)) for item in sizes.items() for x in item])
-    block = lambda part, piece: (part * F.lit(1 << 32) + piece).alias("block")
-    dealt = placed.select(block(F.col("part"), F.pmod(F.xxhash64("id"), pieces[F.col("part").cast("int")])), "id", "vector")
-    sent = (queries.select("id", "vector").mapInPandas(send, schema).withColumn("part", F.explode("parts"))
-            .withColumn("pieces", pieces[F.col("part").cast("int")]).where("pieces > 0")
-            .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-            .select(block(F.col("part"), F.col("piece")), "id", "vector", F.lit(float("-inf")).alias("least")))
+            own = as_matrix(batch["vector"], width)
+            scores = own @ sample.T
+            scores[batch["id"].to_numpy()[:, None] == sample_ids] = -np.inf
+            best = np.argpartition(-scores, min(k, len(sample)) - 1, axis=1)[:, :k]
+            exact = np.where(np.take_along_axis(scores, best, axis=1) > -np.inf, (own[:, None] * sample[best]).sum(axis=2), -np.inf)
+            least = exact.min(axis=1) if best.shape[1] == k else np.full(len(own), -np.inf)
+            blocks = [[b for p in parts for b in range(first[p], first[p] + pieces[p])]
+                      for parts in probable(own)[:, :visits]] if len(own) else []
+            yield pa.record_batch([batch["id"], batch["vector"], pa.array(least), pa.array(blocks, pa.list_(pa.int32())),
+                                   as_lists(sample_ids[best]), as_lists(exact)],
+                                  names=["id", "vector", "least", "blocks", "known", "scores"])
+
+    sent = materialize(queries.select("id", "vector").mapInArrow(
+        send, "id long, vector array<double>, least double, blocks array<int>, known array<long>, scores array<double>"))
+    known = (sent.select(F.col("id").alias("query_id"), F.explode(F.arrays_zip("known", "scores")).alias("hit"))
+             .select("query_id", F.col("hit.known").alias("id"), F.col("hit.scores").alias("score"))
+             .where(F.col("score") > float("-inf")))
     axes = np.linalg.eigh(sample.T @ sample)[1][:, ::-1]
-    return search_blocks(dealt, sent, k, axes, -(-asked // BLOCK_ROWS))
+    found = search_blocks(dealt, sent.drop("known", "scores"), k, axes, asked)
+    return ranked(found.union(known).groupBy("query_id", "id").agg(F.max("score").alias("score")), k)
 
 
 def embedding_neighbours(spark, tables_dir: str) -> DataFrame:
