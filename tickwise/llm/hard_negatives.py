@@ -24,52 +24,57 @@ SAMPLE = 4_096           # rows that give each window a first lower end; a bound
 BLOCK_ROWS = 8_192       # rows of an index
 BATCH_ROWS = 16_384      # queries sent to an index at once
 TOGETHER = 512           # queries that share one pass over an index
-GROUP = 4                # dimensions added up at once
+GROUP = 16               # dimensions added up at once
 DEPTHS = 0.125, 0.25, 0.5, 1.0   # parts of a window that are searched in turn
 SLACK = 1e-9
+ROUNDING = 2e-5          # relative error allowed for in sums of single precision
 
 
 class SuffixIndex:
-    """Inverted index of vectors for scores that reach ``floor`` times the length of the query."""
+    """Inverted index of vectors for scores that reach ``floor`` times the length of the query.
+
+    Rows are sorted by the number of groups of dimensions that they are listed under, so each list is a run of rows.
+    """
 
     def __init__(self, vectors: np.ndarray, order: np.ndarray, floor: float):
-        self.vectors, self.order = vectors, order
         turned = vectors[:, order]
-        squares = np.cumsum(turned[:, ::-1] ** 2, axis=1)[:, ::-1]
-        starts = range(0, len(order), GROUP)
-        self.tails = np.sqrt(np.hstack([squares[:, ::GROUP], np.zeros((len(vectors), 1))]))
-        # Postings: per group of dimensions the rows whose components from there on may matter, and these components.
-        self.postings = []
-        for group, at in enumerate(starts):
-            rows = np.flatnonzero(self.tails[:, group] * (1 + SLACK) >= floor)
-            self.postings.append((rows, turned[rows, at:at + GROUP]))
-
-    def above(self, queries: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``query, row, score`` of all pairs that score at least the query's threshold."""
+        tails = tail_lengths(turned)
+        listed = (tails[:, :-1] * (1 + SLACK) >= floor).sum(axis=1)
+        self.rows = np.argsort(-listed, kind="stable")
+        self.rows = self.rows[:np.count_nonzero(listed)]
+        self.order, self.listed, self.tails = order, listed[self.rows], tails[self.rows]
+        self.parts = turned[self.rows].astype(np.float32)
+        self.longest = tails[:, 0].max(initial=0)
+
+    def hopes(self, queries: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The score that each row can have at most, and the rows; without rows that reach no query's ``least``."""
         turned = queries[:, self.order]
-        tails = np.sqrt(np.hstack([np.cumsum(turned[:, ::-1] ** 2, axis=1)[:, ::-1][:, ::GROUP], np.zeros((len(queries), 1))]))
-        slack = SLACK * (1 + tails[:, :1] * self.tails[:, 0].max(initial=0))
-        score = np.zeros((len(queries), len(self.vectors)))
-        open_ = np.ones(len(self.vectors), bool)
-        added = np.zeros(len(self.vectors), int)        # groups that a row's score holds
-        for group, (rows, parts) in enumerate(self.postings):
-            kept = open_[rows]
-            if not kept.all():
-                rows, parts = rows[kept], parts[kept]
-            if not len(rows):
-                break
-            score[:, rows] += turned[:, group * GROUP:(group + 1) * GROUP] @ parts.T
-            added[rows] = group + 1
-            if group % 4 == 3:
-                hope = score[:, rows] + tails[:, group + 1, None] * self.tails[rows, group + 1] + slack
-                open_[rows] = (hope >= least[:, None]).any(axis=0)
-        rows = np.flatnonzero(open_)
-        hope = score[:, rows] + tails[:, added[rows]] * self.tails[rows, added[rows]] + slack
-        query, row = np.nonzero(hope >= least[:, None])
-        row = rows[row]
-        exact = (queries[query] * self.vectors[row]).sum(axis=1)
-        kept = exact >= least[query]
-        return query[kept], row[kept], exact[kept]
+        tails, turned = tail_lengths(turned).astype(np.float32), turned.astype(np.float32)
+        rows, listed, left, parts = self.rows, self.listed, self.tails, self.parts
+        hope = np.zeros((len(queries), len(rows)), np.float32)
+        groups = tails.shape[1] - 1
+        for group in range(groups):
+            size, part = np.searchsorted(-listed, -group), slice(group * GROUP, (group + 1) * GROUP)
+            hope[:, :size] += turned[:, part] @ parts[:size, part].T
+            if group == groups // 2:
+                # What a row still lacks is bounded by the lengths of what remains.
+                reach = (hope - (least - self.slack(tails[:, 0]))[:, None]).max(axis=0, initial=-np.inf)
+                kept = reach + tails[:, group + 1].max(initial=0) * left[:, group + 1] >= 0
+                if 2 * kept.sum() < len(kept):
+                    rows, listed, left, parts, hope = rows[kept], listed[kept], left[kept], parts[kept], hope[:, kept]
+        size = np.searchsorted(-listed, -groups, side="right")          # rows listed under all groups lack nothing
+        hope[:, size:] += tails[:, listed[size:]] * left[np.arange(size, len(left)), listed[size:]]
+        hope += self.slack(tails[:, 0])[:, None]
+        return hope, rows
+
+    def slack(self, lengths: np.ndarray) -> np.ndarray:
+        return (ROUNDING * (1 + lengths * self.longest)).astype(np.float32)
+
+
+def tail_lengths(vectors: np.ndarray) -> np.ndarray:
+    """Length of each vector from each group of dimensions on, and 0 at the end."""
+    squares = np.cumsum(vectors[:, ::-1] ** 2, axis=1)[:, ::-1][:, ::GROUP]
+    return np.sqrt(np.hstack([squares, np.zeros((len(vectors), 1))]))
 
 
 def first_of_each(query: np.ndarray, wanted: int) -> np.ndarray:
@@ -91,13 +96,17 @@ def fill_windows(ids, labels, vectors, query_ids, query_labels, queries, low, hi
     for at in range(0, len(queries), TOGETHER):
         open_ = at + np.flatnonzero(np.isfinite(reach[at:at + TOGETHER]))
         unfilled = low[open_] <= high[open_]
+        hope, rows = index.hopes(queries[open_], reach[open_])
         for depth in DEPTHS:
             if not len(open_):
                 break
             ends = np.where(depth == 1, low[open_], high[open_] - (high[open_] - low[open_]) * depth)
             least = np.where(unfilled, ends, np.inf).min(axis=1)
-            query, row, score = index.above(queries[open_], least)
-            fits = ((labels[row] == query_labels[open_[query]]) == same) & (ids[row] != query_ids[open_[query]])
+            query, row = np.divmod(np.flatnonzero(hope >= least[:, None].astype(np.float32)), max(1, len(rows)))
+            row = rows[row]
+            score = (queries[open_[query]] * vectors[row]).sum(axis=1)
+            fits = ((score >= least[query]) & ((labels[row] == query_labels[open_[query]]) == same)
+                    & (ids[row] != query_ids[open_[query]]))
             query, row, score = query[fits], row[fits], score[fits]
             by = np.lexsort((ids[row], -score, query))
             query, row, score = query[by], row[by], score[by]
@@ -112,7 +121,8 @@ def fill_windows(ids, labels, vectors, query_ids, query_labels, queries, low, hi
             for window, (query, row, score) in enumerate(found):
                 ready = done[query]
                 out.append((open_[query[ready]], np.full(ready.sum(), window), row[ready], score[ready]))
-            open_, unfilled = open_[~done], unfilled[~done]
+            if done.any():
+                open_, unfilled, hope = open_[~done], unfilled[~done], hope[~done]
     return [np.concatenate(part) for part in zip(*out)] if out else [np.zeros(0, int)] * 3 + [np.zeros(0)]
 
 

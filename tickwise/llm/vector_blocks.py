@@ -104,7 +104,8 @@ def best_in_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
         scores[query_ids[open_, None] == ids[order[part]]] = -np.inf
         top = -np.partition(-np.hstack([best[open_], scores]), k - 1, axis=1)[:, :k]
         best[open_], least[open_] = top, np.maximum(least[open_], top.min(axis=1))
-        q, c = np.nonzero((scores >= (least - slack)[open_, None]) & (scores > -np.inf))
+        near = scores >= np.maximum(least - slack, -np.finfo(float).max)[open_, None]
+        q, c = np.divmod(np.flatnonzero(near), near.shape[1])
         found.append((open_[q], c + at))
     if not found:
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
