@@ -67,6 +67,9 @@ def test_crowded_shards_are_compared_in_tiles(spark, monkeypatch):
 def test_near_duplicates_of_odd_rows(spark, odd):
     found = sorted(map(tuple, simhash.simhash_components(odd).select("doc_id", "component_id").collect()), key=str)
     assert found == sorted([(1, 1), (1, 1), (2, 2), (3, 2), (4, 2), (None, None), (5, 5), (6, 1)], key=str)
+    bridge = spark.createDataFrame([(7, 0), (None, 15), (9, 255), (None, 255), (None, (1 << 40) - 1)], "id long, fingerprint long")
+    with_prints = {r["fingerprint"]: r["component_id"] for r in simhash.fingerprint_components(bridge, 4).collect()}
+    assert with_prints == {0: 7, 15: 7, 255: 7, (1 << 40) - 1: None}
     kept = simhash.drop_near_duplicates(spark, odd, "")
     assert kept.columns == odd.columns and {r["doc_id"] for r in kept.collect()} == {1, 2, 5, None}
     assert kept.count() == 4
@@ -136,6 +139,14 @@ def test_repeated_windows_equal_brute_force(spark):
     assert [t.split() for t in cut_texts(spark, texts)] == wanted and sum(map(len, wanted)) < sum(len(t.split()) for t in texts)
 
 
+def test_one_of_equal_texts_without_ids_keeps_its_passage(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(None, text, "en", s, 1) for s in "abc"] + [(5, f"{text} end", "en", "a", 1)], DOCS)
+    found = [r["text"] for r in repeated_text.remove_repeated_passages(docs).collect()]
+    assert sorted(found) == ["", "", "", f"{text} end"]
+    assert sorted(r["text"] for r in repeated_text.remove_repeated_passages(docs.limit(3)).collect()) == ["", "", text]
+
+
 def test_repeated_passages_of_odd_rows(spark, odd):
     found = repeated_text.remove_repeated_passages(odd, min_words=5)
     assert found.count() == odd.count() and set(found.columns) == set(odd.columns)
@@ -251,6 +262,13 @@ def test_documents_without_ids_are_mixed_one_by_one(spark, scratch):
     assert sorted((r["size"], r["source_size"], r["taken"]) for r in found) == [(3, 15, 3)] * 5 + [(4, 4, 8)]
 
 
+def test_rows_given_twice_are_mixed_twice(spark, scratch):
+    rows = [(1, "one two three", "en", "a", 13)] * 3 + [(2, "these are four words", "en", "b", 20)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{scratch}/documents.parquet")
+    found = mixing.mixed_word_counts(spark, scratch).collect()
+    assert sorted((r["doc_id"], r["size"], r["source_size"]) for r in found) == [(1, 3, 9)] * 3 + [(2, 4, 4)]
+
+
 def test_mixed_texts_are_stretches_of_the_documents(spark, odd):
     mixed = mixing.mix_documents(spark, odd, "")
     assert mixed.columns == odd.columns
@@ -283,6 +301,15 @@ def test_packing_keeps_every_word_and_every_rule(spark, odd):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_large_ids_stay_as_they_are_beside_missing_ones(spark):
+    large = (1 << 53) + 1
+    docs = spark.createDataFrame([(large, 2, "a", None, "b c"), (None, 2, "a", None, "d e"), (large + 1, 150, "a", 1, "w " * 150)],
+                                 "doc_id long, size long, source string, cluster long, text string")
+    rows = packing.pack_documents(docs, capacity=100).collect()
+    assert sorted((r["doc_id"] or 0, r["start"], r["text"]) for r in rows) == [
+        (0, 0, "d e"), (large, 0, "b c"), (large + 1, 0, "w " * 100), (large + 1, 100, "w " * 50)]
+
+
 PAGE = """<!DOCTYPE html><head><title>Tab</title><style>p{}</style></head><body><p>One <b>two</b>
 three<p>Four<br>five<ul><li>a<li>b</ul><ol start=3><li>x<li>y</ol><table><caption>Cap</caption><tr><th>Name<th>N<tr>
 <td>Ann &amp; Bo<td>1<tr><td>C<td hidden>2<td>3</table><div style="display:none">no</div><div>x</div><div>y &lt;z</div>

@@ -84,6 +84,9 @@ def test_token_matrices_give_the_texts_back(spark, monkeypatch):
         found = [token for offset in sorted(pieces.get(i, {})) for token in pieces[i][offset]]
         assert found == encoding.encode_ordinary(text or "")
     assert token_matrices.pack_tokens(docs.limit(0), ranks).count() == 0
+    large = spark.createDataFrame([((1 << 53) + 1, "a"), (None, "b")], "doc_id long, text string").coalesce(1)
+    (found,) = token_matrices.pack_tokens(large, ranks).collect()
+    assert sorted(found["doc_ids"][0], key=str) == [(1 << 53) + 1, None]
 
 
 def test_rows_are_packed_best_fit_decreasing():

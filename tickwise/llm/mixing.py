@@ -160,6 +160,10 @@ def mixed_word_counts(spark, tables_dir: str) -> DataFrame:
     """How many words of each document the mix takes, beside the size and target of its source."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"),
                                                              F.xxhash64("text").alias("version"))
+    # Rows given twice are two documents.
+    copy = F.expr("row_number() over (partition by doc_id, source, size, version order by version)")
+    docs = docs.withColumn("copy", copy).withColumn(
+        "version", F.when(F.col("copy") > 1, F.xxhash64("version", "copy")).otherwise(F.col("version"))).drop("copy")
     placed, pieces = mix_sources(docs)
     key = ["doc_id", "version", "source", "size"]
     taken = pieces.groupBy(key).agg(F.sum("words").alias("taken")).withColumnsRenamed({c: f"__{c}" for c in key})

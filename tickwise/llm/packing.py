@@ -10,10 +10,12 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.words import WORD, word_count, word_slice
+from tickwise.llm.words import WORD, word_chunks, word_count
 from tickwise.sources.tables import read_table
 
 CAPACITY = 2048          # words of a bin
@@ -55,22 +57,27 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, per_source: int =
     bin. NULL sources are one source; a NULL cluster conflicts with nothing. Equal rows are packed each.
     """
     groups = max(1, -(-docs.count() // GROUP_ROWS))
-    cut = docs.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(capacity))))
-    texts = ["text"] if "text" in docs.columns else []
-    part = F.when(F.col("size") <= capacity, F.col("text")).otherwise(word_slice(F.col("text"), F.col("start"), F.col("words")))
-    pieces = (cut.withColumn("words", F.least(F.lit(capacity), F.col("size") - F.col("start")).cast("long"))
-              .withColumns({name: part for name in texts})
+    if "text" in docs.columns:
+        # Only texts that are cut travel to Python, where each is split once.
+        parts = F.coalesce(word_chunks(F.when(F.col("size") > capacity, F.col("text")), capacity), F.array("text"))
+        cut = docs.select("doc_id", "size", "source", "cluster", F.posexplode(parts).alias("part", "text"))
+    else:
+        cut = docs.withColumn("part", F.explode(F.sequence(F.lit(0), F.greatest(F.floor((F.col("size") - 1) / capacity), F.lit(0)))))
+    pieces = (cut.withColumn("start", (F.col("part") * F.lit(capacity)).cast("long")).drop("part")
+              .withColumn("words", F.least(F.lit(capacity), F.col("size") - F.col("start")).cast("long"))
               .withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "size"), F.lit(groups))))
-
-    def place(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start"], kind="stable", ignore_index=True)
-        clusters = [("none", i) if pd.isna(c) else c for i, c in enumerate(rows["cluster"])]
-        placed = pack(rows["words"].tolist(), rows["source"].tolist(), clusters, capacity, per_source)
-        return rows.assign(bin_id=[(int(g) << 32) + b for g, (b, _) in zip(rows["group"], placed)],
-                           position=[p for _, p in placed])[[*columns]]
-
-    columns = {c: "long" for c in ("doc_id", "start", "words", "bin_id", "position")} | {c: "string" for c in texts}
-    return pieces.groupBy("group").applyInPandas(place, ", ".join(f"{c} {kind}" for c, kind in columns.items()))
+    columns = {c: "long" for c in ("doc_id", "start", "words", "bin_id", "position")} | {"text": "string"}
+    columns = {c: kind for c, kind in columns.items() if c != "text" or c in docs.columns}
+
+    def place(rows: pa.Table) -> pa.Table:
+        rows = rows.take(pc.sort_indices(rows, [("doc_id", "ascending"), ("start", "ascending")]))
+        clusters = [("none", i) if c is None else c for i, c in enumerate(rows["cluster"].to_pylist())]
+        placed = pack(rows["words"].to_pylist(), rows["source"].to_pylist(), clusters, capacity, per_source)
+        first = rows["group"][0].as_py() << 32
+        return (rows.append_column("bin_id", pa.array([first + b for b, _ in placed], pa.int64()))
+                .append_column("position", pa.array([p for _, p in placed], pa.int64())).select([*columns]))
+
+    return pieces.groupBy("group").applyInArrow(place, ", ".join(f"{c} {kind}" for c, kind in columns.items()))
 
 
 def packed_documents(spark, tables_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Removal of passages that an earlier document already holds, wherever they start and end.
 
 A passage is a run of ``min_words`` words or more. Letter case and white space don't count; in scripts written without
-spaces every character is a word. Of every window of ``min_words`` words the earliest occurrence (smallest id, then
-position) stays, and the words of all later ones go. So nothing goes that no earlier text holds.
-
-Most windows occur once. To hash only the others, short seeds are looked up first: every window holds the seed with the
-smallest hash in it, so two equal windows share one.
+spaces every character is a word. Of every passage the earliest occurrence (smallest id, then position) stays, and the
+words of all later ones go. So nothing goes that no earlier text holds.
+
+The lines of a text are normalised, joined and cut to short units at places that the words themselves decide, so that any
+``min_words`` words in a row hold a whole unit. The digest of each unit is grouped over all documents. Where a unit has the
+same surroundings in every text that holds it, its earliest occurrence keeps them and all later ones lose them. Only
+where surroundings differ, as at the ends of a copied passage, every run of ``min_words`` words around the unit is
+looked up by itself, so that a passage is followed to its last word.
 """
 
 from __future__ import annotations
@@ -19,15 +22,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.words import frugal
 from tickwise.sources.tables import read_table
 
 #: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
 SPACELESS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 WORD = re.compile(rf"[{SPACELESS}]|[^\s{SPACELESS}]+")
 MIN_WORDS = 25
-SEED_WORDS = 8
+UNIT_WORDS = 8
 BASES = 0x9E3779B97F4A7C13, 0xC2B2AE3D27D4EB4B
-NO_ID = (1 << 63) - 1
+NO_ID = 1 << 62       # ranks of rows without an id begin here
 TEXTS = 100         # texts whose digests are held at once
 WHOLE = -1          # stands for all windows of a text
 
@@ -46,9 +50,12 @@ def window_digests(hashes: np.ndarray, size: int, base: int) -> np.ndarray:
     return digests
 
 
-def window_seeds(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every window the position of its seed, and the digests of all words in a row that could be one."""
-    size = min(SEED_WORDS, min_words)
+def window_units(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every window the position of its unit, and the digests of all words in a row that could be one.
+
+    The unit of a window is the one with the smallest digest in it, so equal windows have equal units.
+    """
+    size = min(UNIT_WORDS, min_words)
     digests, width = window_digests(hashes, size, BASES[0]), min_words - size + 1
     if len(digests) < width:
         return np.zeros(0, np.int64), digests
@@ -56,24 +63,49 @@ def window_seeds(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.nda
     return least + np.arange(len(least)), digests
 
 
-def text_seeds(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and digests of the different seeds."""
-    at, digests = window_seeds(word_hashes(text), min_words)
+def text_units(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and digests of the different units."""
+    at, digests = window_units(word_hashes(text), min_words)
     at = np.unique(at)
     return at.astype(np.int32), digests[at].view(np.int64)
 
 
-def text_windows(text: str, seeds: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions and 128-bit digests of the windows whose seed is at one of the given positions."""
+def unit_surroundings(text: str, units: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the given units, their digests, and digests of all words that share a window with each.
+
+    Units that come again within a window's length, as in "la la la", have surroundings that equal no others.
+    """
+    hashes, at = word_hashes(text), np.sort(np.array(units, np.int64))
+    size = min(UNIT_WORDS, min_words)
+    own = window_digests(hashes, size, BASES[0])[at]
+    reach = min_words - size
+    padded = np.concatenate([np.zeros(reach, np.uint64), hashes, np.zeros(reach, np.uint64)])
+    around = np.zeros(len(at), np.uint64)
+    for i in range(size + 2 * reach):
+        around = around * np.uint64(BASES[1]) + padded[at + i]
+    order = np.lexsort((at, own))
+    again = np.flatnonzero((own[order][1:] == own[order][:-1]) & (np.diff(at[order]) < min_words))
+    near = np.union1d(order[again], order[again + 1])
+    around[near] += (at[near] + 1).astype(np.uint64)
+    return at.astype(np.int32), own.view(np.int64), around.view(np.int64)
+
+
+def text_windows(text: str, units: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and 128-bit digests of the windows whose unit is at one of the given positions."""
     hashes = word_hashes(text)
-    at = np.flatnonzero(np.isin(window_seeds(hashes, min_words)[0], seeds))
+    at = np.flatnonzero(np.isin(window_units(hashes, min_words)[0], units))
     return at.astype(np.int32), *(window_digests(hashes, min_words, base)[at].view(np.int64) for base in BASES)
 
 
-def repeated_spans(text: str, windows, min_words: int) -> list[tuple[int, int]]:
-    """Character spans of the words in the windows at the given positions, each with the white space after it."""
+def repeated_spans(text: str, windows, units, min_words: int) -> list[tuple[int, int]]:
+    """Character spans of the words in the given windows and in all windows of the given units, by their positions.
+
+    White space after a word belongs to it.
+    """
     starts = [m.start() for m in WORD.finditer(text)] + [len(text)]
-    windows, runs = range(len(starts) - min_words) if WHOLE in windows else sorted(windows), []
+    last, reach = len(starts) - 1 - min_words, min_words - min(UNIT_WORDS, min_words)
+    around = {at for unit in units for at in range(max(0, unit - reach), min(unit, last) + 1)}
+    windows, runs = range(last + 1) if WHOLE in windows else sorted(around.union(windows)), []
     for at in windows:
         if runs and at <= runs[-1][1]:
             runs[-1][1] = at + min_words
@@ -85,7 +117,7 @@ def repeated_spans(text: str, windows, min_words: int) -> list[tuple[int, int]]:
 def digest_rows(find, inputs: list[str], names: list[str]):
     """For ``mapInArrow``: ``rank``, ``version`` and the columns ``names`` that ``find`` makes of each row's ``inputs``."""
     def rows(batches):
-        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
+        for batch in (b.slice(at, TEXTS) for b in frugal(batches) for at in range(0, b.num_rows, TEXTS)):
             found = [find(*row) for row in zip(*(batch[name].to_pylist() for name in inputs))]
             row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
             yield pa.record_batch([batch["__rank"].take(row), batch["__version"].take(row),
@@ -100,54 +132,72 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     the original text.
 
     Every row and every other column stays. NULL and empty texts are returned as they are with nothing removed. Rows
-    without an id rank last. Exact repeats of a row, id included, are one document and keep the same text.
+    without an id rank last, in an order that their columns decide. Exact repeats of a row, in all columns, are one document
+    and keep the same text.
     """
     keys, key, place = ["__rank", "__version"], ["rank", "version"], F.struct("rank", "version", "at")
-    keyed = (docs.drop("removed").withColumn("__rank", F.coalesce(F.col(id_col), F.lit(NO_ID)))
-             .withColumn("__version", F.xxhash64(text_col)))
+    docs = docs.drop("removed")
+    known = [F.col(c) for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    unnamed = F.xxhash64(*known).bitwiseAND(NO_ID - 1) + F.lit(NO_ID)
+    keyed = docs.withColumns({"__rank": F.coalesce(F.col(id_col), unnamed), "__version": F.xxhash64(text_col)})
 
-    # Later copies of a whole text need no windows.
+    # Later copies of a whole text need no units.
     same = ["version", "check"]
     whole = keyed.select(F.col("__rank").alias("rank"), F.col("__version").alias("version"), F.hash(text_col).alias("check"))
     copies = (whole.join(whole.groupBy(same).agg(F.min("rank").alias("first")), same).where("rank > first")
               .select(key).distinct())
 
-    seeds = (keyed.select(*keys, F.col(text_col).alias("text"))
-             .mapInArrow(digest_rows(lambda text: text_seeds(text, min_words), ["text"], ["at", "seed"]),
-                         "rank long, version long, at int, seed long"))
-    shared = (seeds.groupBy("seed").agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("version", "at")))
-              .where("min_version != max_version OR min_at != max_at").select("seed"))
-    near = (seeds.join(shared, "seed").groupBy(key).agg(F.collect_set("at").alias("__seeds"))
-            .join(copies, key, "left_anti").withColumnsRenamed(dict(zip(key, keys))))
-    # All columns go along, so that the last join can use the same shuffled rows.
-    windows = keyed.join(near, keys).mapInArrow(
-        digest_rows(lambda text, seeds: text_windows(text, seeds, min_words), [text_col, "__seeds"], ["at", "high", "low"]),
+    units = (keyed.select(*keys, F.col(text_col).alias("text"))
+             .mapInArrow(digest_rows(lambda text: text_units(text, min_words), ["text"], ["at", "unit"]),
+                         "rank long, version long, at int, unit long"))
+    held = F.col("version").bitwiseXOR(F.col("at"))         # the same for copies of a text
+    shared = units.groupBy("unit").agg(F.min(held).alias("one"), F.max(held).alias("other")).where("one != other").select("unit")
+    found = (units.join(shared, "unit").groupBy(key).agg(F.collect_set("at").alias("__units"))
+             .join(copies, key, "left_anti").withColumnsRenamed(dict(zip(key, keys))))
+
+    # All columns go along, so that every join with the texts can use the same shuffled rows.
+    around = keyed.join(found, keys).mapInArrow(
+        digest_rows(lambda text, units: unit_surroundings(text, units, min_words), [text_col, "__units"], ["at", "unit", "around"]),
+        "rank long, version long, at int, unit long, around long")
+    firsts = (around.groupBy("unit").agg(F.min(place).alias("first"), F.min("around").alias("one"), F.max("around").alias("other"))
+              .select("unit", "first", (F.col("one") != F.col("other")).alias("mixed")))
+    placed = (around.join(firsts, "unit").groupBy(key)
+              .agg(F.collect_set(F.when(F.col("mixed"), F.col("at"))).alias("__mixed"),
+                   F.collect_set(F.when(~F.col("mixed") & (place > F.col("first")), F.col("at"))).alias("units")))
+    edges = placed.where(F.size("__mixed") > 0).select(*(F.col(c).alias(f"__{c}") for c in key), "__mixed")
+
+    windows = keyed.join(edges, keys).mapInArrow(
+        digest_rows(lambda text, units: text_windows(text, units, min_words), [text_col, "__mixed"], ["at", "high", "low"]),
         "rank long, version long, at int, high long, low long")
     earliest = (windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
                 .where("uses > 1").select("high", "low", "first"))
     # A window that overlaps its own first occurrence, as in "la la la", is part of it.
     apart = ((F.col("rank") != F.col("first.rank")) | (F.col("version") != F.col("first.version"))
              | (F.col("at") >= F.col("first.at") + min_words))
-    later = (windows.join(earliest, ["high", "low"]).where(apart).groupBy(key).agg(F.collect_set("at").alias("repeated"))
-             .unionByName(copies.withColumn("repeated", F.array(F.lit(WHOLE)))))
+    none = F.array().cast("array<int>")
+    later = (windows.join(earliest, ["high", "low"]).where(apart).groupBy(key).agg(F.collect_set("at").alias("windows"))
+             .withColumn("units", none)
+             .unionByName(placed.where(F.size("units") > 0).select(*key, none.alias("windows"), "units"))
+             .unionByName(copies.select(*key, F.array(F.lit(WHOLE)).alias("windows"), none.alias("units")))
+             .groupBy(key).agg(F.flatten(F.collect_list("windows")).alias("__windows"), F.flatten(F.collect_list("units")).alias("__units"))
+             .withColumnsRenamed(dict(zip(key, keys))))
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
-    def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, windows: pd.Series, units: pd.Series) -> pd.DataFrame:
         out = []
-        for text, windows in zip(texts, repeated):
-            gone = [] if text is None else repeated_spans(text, windows, min_words)
+        for text, *repeated in zip(texts, windows, units):
+            gone = [] if text is None else repeated_spans(text, *repeated, min_words)
             for start, end in reversed(gone):
                 text = text[:start] + text[end:]
             out.append((text if gone else None, [{"start": a, "end": b} for a, b in gone]))
         return pd.DataFrame(out, columns=["text", "removed"])
 
-    joined = keyed.join(later.select(F.col("rank").alias("__rank"), F.col("version").alias("__version"),
-                                     F.col("repeated").alias("__repeated")), keys, "left")
-    # Only texts with repeated windows travel to Python.
-    text = F.when(F.col("__repeated").isNotNull(), F.col(text_col))
-    return (joined.withColumn("__cut", cut(text, F.col("__repeated")))
+    joined = keyed.join(later, keys, "left")
+    # Only texts with repeated passages travel to Python.
+    text = F.when(F.col("__windows").isNotNull(), F.col(text_col))
+    return (joined.withColumn("__cut", cut(text, F.col("__windows"), F.col("__units")))
             .withColumn(text_col, F.coalesce("__cut.text", text_col)).withColumn("removed", F.col("__cut.removed"))
-            .drop("__rank", "__version", "__repeated", "__cut"))
+            .drop(*keys, "__windows", "__units", "__cut"))
 
 
 def deduplicated_passages(spark, tables_dir: str) -> DataFrame:

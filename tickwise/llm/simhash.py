@@ -11,6 +11,8 @@ Every pair that meets in a shard is compared on all 64 bits.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
+from tickwise.llm.words import frugal
 from tickwise.session import materialize
 from tickwise.sources.tables import read_table
 
@@ -49,8 +52,9 @@ def text_fingerprint(text: str | None, words_per_shingle: int) -> int:
 
 def fingerprint_column(text, words_per_shingle: int):
     @F.arrow_udf("long")
-    def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array((text_fingerprint(t.as_py(), words_per_shingle) for t in texts), pa.int64())
+    def fingerprint(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in frugal(texts):
+            yield pa.array((text_fingerprint(t.as_py(), words_per_shingle) for t in part), pa.int64())
     return fingerprint(text)
 
 
@@ -156,17 +160,23 @@ def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Columns ``id_col, fingerprint`` (long) and ``component_id``, the smallest id reachable over links.
 
     One row per input row. NULL and wordless texts have fingerprint 0 and are linked like any other; a text of
-    fewer words than a shingle is one shingle. Rows without an id get their group's id but never name or join
-    groups. Other columns of ``docs`` are not read.
+    fewer words than a shingle is one shingle. Rows without an id join groups like any other but
+    never name them; a group without any id has none. Other columns of ``docs`` are not read.
     """
     prints = materialize(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
                          .select("id", fingerprint_column(F.col("text"), words_per_shingle).alias("fingerprint")))
-    firsts = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("node")))
-    groups = connected_components(fingerprint_links(firsts.where("node IS NOT NULL"), max_bits))
-    named = (firsts.join(groups, "node", "left")
-             .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return (prints.join(named, "fingerprint")
-            .select(F.col("id").alias(id_col), "fingerprint", "component_id"))
+    return fingerprint_components(prints, max_bits).withColumnRenamed("id", id_col)
+
+
+def fingerprint_components(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``prints(id, fingerprint)`` with ``component_id``, the smallest id reachable over links of ``max_bits`` bits."""
+    firsts = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("least")))
+    groups = connected_components(fingerprint_links(firsts.select("fingerprint", F.col("fingerprint").alias("node")), max_bits))
+    grouped = materialize(firsts.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                          .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")))
+    names = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
+    return (prints.join(grouped.join(names, "component").select("fingerprint", "component_id"), "fingerprint")
+            .select("id", "fingerprint", "component_id"))
 
 
 def near_duplicate_components(spark, tables_dir: str) -> DataFrame:

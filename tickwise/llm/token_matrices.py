@@ -13,10 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickwise.sources.tables import read_table
 
@@ -26,6 +28,9 @@ ROW_TOKENS = 2048
 BUFFER_TOKENS = 1 << 22  # tokens of the documents that are packed together
 MATRIX_ROWS = 64
 CACHE = 400_000
+MATRIX = pa.schema({"matrix_id": pa.int64(), "rows": pa.int32(), "token_ids": pa.binary(),
+                    "cumulative_lengths": pa.list_(pa.list_(pa.int32())), "position_resets": pa.list_(pa.list_(pa.int32())),
+                    "doc_ids": pa.list_(pa.list_(pa.int64())), "doc_offsets": pa.list_(pa.list_(pa.int32()))})
 
 
 class TokenCache(dict):
@@ -137,22 +142,20 @@ def pack_tokens(docs: DataFrame, ranks: bytes, row_tokens: int = ROW_TOKENS) ->
         def flush():
             nonlocal number
             for matrix in packed_rows(held, row_tokens, pad, ids):
-                yield matrix.assign(matrix_id=number)
+                yield pa.RecordBatch.from_pandas(matrix.assign(matrix_id=number), MATRIX, preserve_index=False)
                 number += 1
 
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                tokens = cache.tokens(text).astype(ids)
-                held.append((None if doc is pd.NA else int(doc), tokens))
+            for doc, text in zip(batch["doc_id"], batch["text"]):
+                tokens = cache.tokens(text.as_py()).astype(ids)
+                held.append((doc.as_py(), tokens))
                 size += len(tokens)
                 if size >= BUFFER_TOKENS:
                     yield from flush()
                     held, size = [], 0
         yield from flush()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pack, """matrix_id long, rows int, token_ids binary,
-        cumulative_lengths array<array<int>>, position_resets array<array<int>>, doc_ids array<array<long>>,
-        doc_offsets array<array<int>>""")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, from_arrow_schema(MATRIX))
 
 
 def document_token_matrices(spark, tables_dir: str, rank_file: str | None = None) -> DataFrame:

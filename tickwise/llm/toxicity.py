@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.labelled import remainder, training_rows
+from tickwise.llm.words import frugal
 from tickwise.session import materialize
 from tickwise.sources.tables import read_table
 
@@ -26,7 +27,8 @@ TERMS = 5_000            # bound on the lexicon
 STEM = (4, 7)            # lengths of stems
 FUZZY_LENGTH = 5         # shorter terms must match exactly
 WINDOW = 12              # words on either side that count as context
-CACHE = 200_000          # words whose finds a task remembers
+CACHE = 50_000           # words whose finds a task remembers
+CACHED_LENGTH = 32       # longer ones are looked up each time, so that the memory for them is bounded
 THRESHOLD = 0.3
 OPENING, CLOSING = "\"'“‘«„‹", "\"'”’»“›"
 WORD = re.compile(r"[^\W_]+")    # letters and digits, as the terms are learned
@@ -73,6 +75,18 @@ def find_term(trie: dict, word: str) -> tuple[str, int] | None:
     return best
 
 
+NOTHING: list = []       # shared by all tokens without finds
+
+
+def remember(cache: dict, token: str, finds):
+    """Keep the finds of a token of ordinary length, in a cache that starts anew when it is full."""
+    if len(token) <= CACHED_LENGTH:
+        if len(cache) >= CACHE:
+            cache.clear()
+        cache[token] = finds
+    return finds
+
+
 class Finder(dict):
     """Remembers what each raw token stands for; ``None`` for most."""
 
@@ -87,12 +101,9 @@ class Finder(dict):
         self.tokens = TokenFinds(self)
 
     def __missing__(self, token: str):
-        if len(self) >= CACHE:
-            self.clear()
         word = token.strip(MARKS)
         possible = word[:STEM[0]] in self.exact or word[:2] in self.starts or word[-3:] in self.ends
-        found = self[token] = find_term(self.trie, word) if possible else None
-        return found
+        return remember(self, token, find_term(self.trie, word) if possible else None)
 
 
 class TokenFinds(dict):
@@ -103,11 +114,9 @@ class TokenFinds(dict):
         self.finder = finder
 
     def __missing__(self, token: str) -> list[tuple[str, int]]:
-        if len(self) >= CACHE:
-            self.clear()
         words = WORD.findall(token)
-        finds = self[token] = [f for f in map(self.finder.__getitem__, words) if f] or [f for f in [self.finder[token]] if f]
-        return finds
+        finds = [f for f in map(self.finder.__getitem__, words) if f] or [f for f in [self.finder[token]] if f]
+        return remember(self, token, finds or NOTHING)
 
 
 def is_quoted(tokens: list[str], at: int) -> bool:
@@ -205,7 +214,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, parts: int = 4, held_out:
     @F.arrow_udf("double")
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = Finder(terms)
-        for part in texts:
+        for part in frugal(texts):
             yield pa.array((window_score(toxic_finds(finder, t.as_py()), precision, clean) for t in part), pa.float64())
 
     return docs.withColumn("toxicity", score(F.col("text")))
