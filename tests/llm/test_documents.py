@@ -114,6 +114,13 @@ def test_new_short_lines_between_copied_passages_stay(spark):
     assert cut_texts(spark, [f"{first}\n{second}", f"{first}\n{new}{second}"])[1] == new
 
 
+def test_every_word_has_a_hash_of_its_own():
+    for text in ("a b  c", "一丁 x一y z", "", " \n ", "A b\u3000c กขa", "x" * 50000 + " y", None, "\x1ca\x1fb\x85c", "tail ",
+                 "\U00020001\U00020002b \U0001f600\U0001f601"):
+        words, hashes = repeated_text.WORD.findall((text or "").lower()), repeated_text.word_hashes(text)
+        assert len(words) == len(hashes) and len(set(words)) == len(set(hashes.tolist())), text
+
+
 def test_length_of_the_shared_words_decides(spark):
     shared = " ".join(f"w{i}" for i in range(12)) + ". " + " ".join(f"v{i}" for i in range(13))
     short = " ".join(f"u{i}" for i in range(24))

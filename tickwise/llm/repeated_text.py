@@ -5,10 +5,10 @@ spaces every character is a word. Of every passage the earliest occurrence (smal
 words of all later ones go. So nothing goes that no earlier text holds.
 
 The lines of a text are normalised, joined and cut to short units at places that the words themselves decide, so that any
-``min_words`` words in a row hold a whole unit. The digest of each unit is grouped over all documents. Where a unit has the
-same surroundings in every text that holds it, its earliest occurrence keeps them and all later ones lose them. Only
-where surroundings differ, as at the ends of a copied passage, every run of ``min_words`` words around the unit is
-looked up by itself, so that a passage is followed to its last word.
+``min_words`` words in a row hold a whole unit. The digests of units and of their surroundings are grouped over all
+documents: the earliest occurrence keeps both, all later ones lose them. Only where a unit has several surroundings, as at
+the ends of a copied passage, every run of ``min_words`` words around it is looked up by itself, once for each kind of
+surroundings, so that a passage is followed to its last word.
 """
 
 from __future__ import annotations
@@ -18,16 +18,19 @@ import re
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.crowded_keys import join_crowded
 from tickwise.llm.words import frugal
+from tickwise.session import materialize
 from tickwise.sources.tables import read_table
 
 #: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
 SPACELESS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 WORD = re.compile(rf"[{SPACELESS}]|[^\s{SPACELESS}]+")
+#: By code point: 1 for white space, 2 for a character that is a word, 0 for others.
+KINDS = np.array([1 if chr(c).isspace() else 2 if re.match(f"[{SPACELESS}]", chr(c)) else 0 for c in range(0x10000)], np.uint8)
 MIN_WORDS = 25
 UNIT_WORDS = 8
 BASES = 0x9E3779B97F4A7C13, 0xC2B2AE3D27D4EB4B
@@ -37,9 +40,23 @@ WHOLE = -1          # stands for all windows of a text
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    text = (text or "").lower()
-    words = text.split() if text.isascii() else WORD.findall(text)
-    return np.fromiter((xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace")) for w in words), np.uint64, len(words))
+    """A 64-bit hash of every word, from the sums of its characters times powers of a base."""
+    chars = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), "<u4")
+    kind = KINDS[np.minimum(chars, len(KINDS) - 1)]
+    kind[(chars >= 0x20000) & (chars <= 0x3FFFF)] = 2
+    begins = kind == 2
+    begins[1:] |= kind[:-1] > 0
+    begins[:1] = True
+    inside = kind != 1
+    chars, starts = chars[inside], np.flatnonzero(begins[inside])
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    lengths = np.diff(starts, append=len(chars))
+    place = np.arange(len(chars)) - np.repeat(starts, lengths)
+    parts = np.multiply.accumulate(np.full(lengths.max(), BASES[0], np.uint64))[place] * (chars + np.uint64(1))
+    hashes = np.add.reduceat(parts, starts)
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(BASES[1])
+    return hashes ^ (hashes >> np.uint64(29))
 
 
 def window_digests(hashes: np.ndarray, size: int, base: int) -> np.ndarray:
@@ -151,20 +168,22 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
              .mapInArrow(digest_rows(lambda text: text_units(text, min_words), ["text"], ["at", "unit"]),
                          "rank long, version long, at int, unit long"))
     held = F.col("version").bitwiseXOR(F.col("at"))         # the same for copies of a text
-    shared = units.groupBy("unit").agg(F.min(held).alias("one"), F.max(held).alias("other")).where("one != other").select("unit")
-    found = (units.join(shared, "unit").groupBy(key).agg(F.collect_set("at").alias("__units"))
+    shared = materialize(units.groupBy("unit").agg(F.min(held).alias("one"), F.max(held).alias("other"), F.count("*").alias("uses"))
+                         .where("one != other").select("unit", "uses"))
+    found = (join_crowded(units, shared, ["unit"], "uses").groupBy(key).agg(F.collect_set("at").alias("__units"))
              .join(copies, key, "left_anti").withColumnsRenamed(dict(zip(key, keys))))
 
     # All columns go along, so that every join with the texts can use the same shuffled rows.
     around = keyed.join(found, keys).mapInArrow(
         digest_rows(lambda text, units: unit_surroundings(text, units, min_words), [text_col, "__units"], ["at", "unit", "around"]),
         "rank long, version long, at int, unit long, around long")
-    firsts = (around.groupBy("unit").agg(F.min(place).alias("first"), F.min("around").alias("one"), F.max("around").alias("other"))
-              .select("unit", "first", (F.col("one") != F.col("other")).alias("mixed")))
-    placed = (around.join(firsts, "unit").groupBy(key)
-              .agg(F.collect_set(F.when(F.col("mixed"), F.col("at"))).alias("__mixed"),
-                   F.collect_set(F.when(~F.col("mixed") & (place > F.col("first")), F.col("at"))).alias("units")))
-    edges = placed.where(F.size("__mixed") > 0).select(*(F.col(c).alias(f"__{c}") for c in key), "__mixed")
+    alike = around.groupBy("unit", "around").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
+    settled = (around.join(alike.where("uses > 1").select("unit", "around", "first"), ["unit", "around"])
+               .where(place > F.col("first")).groupBy(key).agg(F.collect_set("at").alias("units")))
+    # The first text with each kind of surroundings stands for all texts that have them.
+    mixed = alike.groupBy("unit").agg(F.count("*").alias("kinds")).where("kinds > 1").select("unit")
+    edges = (alike.join(mixed, "unit").groupBy(F.col("first.rank").alias("__rank"), F.col("first.version").alias("__version"))
+             .agg(F.collect_set("first.at").alias("__mixed")))
 
     windows = keyed.join(edges, keys).mapInArrow(
         digest_rows(lambda text, units: text_windows(text, units, min_words), [text_col, "__mixed"], ["at", "high", "low"]),
@@ -177,7 +196,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     none = F.array().cast("array<int>")
     later = (windows.join(earliest, ["high", "low"]).where(apart).groupBy(key).agg(F.collect_set("at").alias("windows"))
              .withColumn("units", none)
-             .unionByName(placed.where(F.size("units") > 0).select(*key, none.alias("windows"), "units"))
+             .unionByName(settled.withColumn("windows", none))
              .unionByName(copies.select(*key, F.array(F.lit(WHOLE)).alias("windows"), none.alias("units")))
              .groupBy(key).agg(F.flatten(F.collect_list("windows")).alias("__windows"), F.flatten(F.collect_list("units")).alias("__units"))
              .withColumnsRenamed(dict(zip(key, keys))))
