@@ -60,11 +60,12 @@ def word_hashes(text: str | None) -> np.ndarray:
 
 
 def window_digests(hashes: np.ndarray, size: int, base: int) -> np.ndarray:
-    """A 64-bit digest of every ``size`` words in a row."""
-    digests = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
-    for i in range(size):
-        digests = digests * np.uint64(base) + hashes[i:i + len(digests)]
-    return digests
+    """A 64-bit digest of every ``size`` words in a row: differences of running sums, divided by the power they begin with."""
+    count = max(0, len(hashes) - size + 1)
+    powers, inverse = (np.multiply.accumulate(np.full(len(hashes), b, np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers, dtype=np.uint64)])
+    digests = (sums[size:size + count] - sums[:count]) * inverse[:count]
+    return (digests ^ (digests >> np.uint64(31))) * np.uint64(BASES[0])
 
 
 def window_units(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,26 +81,17 @@ def window_units(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.nda
     return least + np.arange(len(least)), digests
 
 
-def text_units(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and digests of the different units."""
-    at, digests = window_units(word_hashes(text), min_words)
-    at = np.unique(at)
-    return at.astype(np.int32), digests[at].view(np.int64)
-
-
-def unit_surroundings(text: str, units: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of the given units, their digests, and digests of all words that share a window with each.
+def text_units(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the different units, their digests, and digests of all words that share a window with each.
 
     Units that come again within a window's length, as in "la la la", have surroundings that equal no others.
     """
-    hashes, at = word_hashes(text), np.sort(np.array(units, np.int64))
-    size = min(UNIT_WORDS, min_words)
-    own = window_digests(hashes, size, BASES[0])[at]
-    reach = min_words - size
-    padded = np.concatenate([np.zeros(reach, np.uint64), hashes, np.zeros(reach, np.uint64)])
-    around = np.zeros(len(at), np.uint64)
-    for i in range(size + 2 * reach):
-        around = around * np.uint64(BASES[1]) + padded[at + i]
+    hashes = word_hashes(text)
+    at, digests = window_units(hashes, min_words)
+    at = np.unique(at)
+    own, reach = digests[at], min_words - min(UNIT_WORDS, min_words)
+    edge = np.zeros(reach, np.uint64)
+    around = window_digests(np.concatenate([edge, hashes, edge]), min_words + reach, BASES[1])[at]
     order = np.lexsort((at, own))
     again = np.flatnonzero((own[order][1:] == own[order][:-1]) & (np.diff(at[order]) < min_words))
     near = np.union1d(order[again], order[again + 1])
@@ -165,18 +157,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
               .select(key).distinct())
 
     units = (keyed.select(*keys, F.col(text_col).alias("text"))
-             .mapInArrow(digest_rows(lambda text: text_units(text, min_words), ["text"], ["at", "unit"]),
-                         "rank long, version long, at int, unit long"))
-    held = F.col("version").bitwiseXOR(F.col("at"))         # the same for copies of a text
-    shared = materialize(units.groupBy("unit").agg(F.min(held).alias("one"), F.max(held).alias("other"), F.count("*").alias("uses"))
-                         .where("one != other").select("unit", "uses"))
-    found = (join_crowded(units, shared, ["unit"], "uses").groupBy(key).agg(F.collect_set("at").alias("__units"))
-             .join(copies, key, "left_anti").withColumnsRenamed(dict(zip(key, keys))))
-
-    # All columns go along, so that every join with the texts can use the same shuffled rows.
-    around = keyed.join(found, keys).mapInArrow(
-        digest_rows(lambda text, units: unit_surroundings(text, units, min_words), [text_col, "__units"], ["at", "unit", "around"]),
-        "rank long, version long, at int, unit long, around long")
+             .mapInArrow(digest_rows(lambda text: text_units(text, min_words), ["text"], ["at", "unit", "around"]),
+                         "rank long, version long, at int, unit long, around long"))
+    shared = materialize(units.groupBy("unit").agg(F.count("*").alias("uses")).where("uses > 1"))
+    around = materialize(join_crowded(units, shared, ["unit"], "uses").drop("uses").join(copies, key, "left_anti"))
     alike = around.groupBy("unit", "around").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
     settled = (around.join(alike.where("uses > 1").select("unit", "around", "first"), ["unit", "around"])
                .where(place > F.col("first")).groupBy(key).agg(F.collect_set("at").alias("units")))
@@ -185,6 +169,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     edges = (alike.join(mixed, "unit").groupBy(F.col("first.rank").alias("__rank"), F.col("first.version").alias("__version"))
              .agg(F.collect_set("first.at").alias("__mixed")))
 
+    # All columns go along, so that both joins with the texts can use the same shuffled rows.
     windows = keyed.join(edges, keys).mapInArrow(
         digest_rows(lambda text, units: text_windows(text, units, min_words), [text_col, "__mixed"], ["at", "high", "low"]),
         "rank long, version long, at int, high long, low long")
