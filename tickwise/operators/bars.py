@@ -68,8 +68,8 @@ def latest_landed(landed: DataFrame) -> DataFrame:
             .select("ticker", "bar_date", *[F.col(f"_v.{c}").alias(c) for c in VALUE_COLUMNS]))
 
 
-def latest_non_null_landed(landed: DataFrame) -> DataFrame:
-    """Per (ticker, bar_date) and column, the value of the last landed line
+def latest_non_null_landed(landed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per (ticker, bar_date), and the columns ``by`` if given, and per value column, the value of the last landed line
     whose value in that column is not NULL (NULL when none is).
 
     Each column keeps its value together with its landing position, so the
@@ -80,7 +80,7 @@ def latest_non_null_landed(landed: DataFrame) -> DataFrame:
     order = _landing_order()
     aggs = [F.max(F.when(F.col(c).isNotNull(), F.struct(order.alias("o"), F.col(c).alias("v")))).alias(c)
             for c in VALUE_COLUMNS]
-    return bars.groupBy("ticker", "bar_date").agg(*aggs)
+    return bars.groupBy(*by, "ticker", "bar_date").agg(*aggs)
 
 
 def unwrap_latest(df: DataFrame) -> DataFrame:
@@ -113,8 +113,15 @@ def refresh_histories(history: DataFrame, landed: DataFrame, members: DataFrame,
     longer lists keep their stored rows, or are left out with ``listed_only``.
     The landed side is reduced to one row per (ticker, date) before it meets
     the basket lists, so its size is bounded by the bar count, not by how
-    often a symbol was fetched. Both sides meet in one grouping, partitioned
-    by basket and ticker so that later series windows need no other exchange.
+    often a symbol was fetched.
+    """
+    return merge_landed(history, latest_non_null_landed(landed), members, listed_only)
+
+
+def merge_landed(history: DataFrame, latest: DataFrame, members: DataFrame, listed_only: bool = False) -> DataFrame:
+    """:func:`refresh_histories` with landed bars that :func:`latest_non_null_landed` has reduced already.
+
+    Both sides meet in one grouping, partitioned by basket and ticker so that later series windows need no other exchange.
     """
     basket, values = basket_of_source(), F.struct(*VALUE_COLUMNS)
     files = history.select("source_file").distinct().withColumn("basket", basket)
@@ -122,7 +129,7 @@ def refresh_histories(history: DataFrame, landed: DataFrame, members: DataFrame,
     stored = history.withColumn("basket", basket)
     if listed_only:
         stored = stored.join(listed, ["basket", "ticker"], "left_semi")
-    fresh = unwrap_latest(latest_non_null_landed(landed)).join(listed.join(files, "basket"), "ticker")
+    fresh = unwrap_latest(latest).join(listed.join(files, "basket"), "ticker")
     keys = ["basket", "source_file", "ticker", "bar_date"]
     both = (stored.select(*keys, values.alias("_stored"))
             .unionByName(fresh.select(*keys, values.alias("_fresh")), allowMissingColumns=True)

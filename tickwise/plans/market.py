@@ -18,7 +18,9 @@ from tickwise.operators.bars import (DAY, latest_landed, merge_sources, profile_
                                      refresh_histories)
 from tickwise.operators.indicators import (DEFAULT, INDICATOR_COLUMNS, IndicatorParams, forward_peak,
                                            indicators, native_indicators, peak_columns, series_window)
+from tickwise.plans.histories import Histories
 from tickwise.sources import landings as ld
+from tickwise.sources.files import kept_history, kept_snapshot, publish_run, read_published_run
 from tickwise.sources.landings import parse_export_lines
 from tickwise.session import materialize
 from tickwise.sources.tables import read_table
@@ -210,9 +212,20 @@ SHORTLIST_OUT = ("ticker", "bar_date", "close", "rsi", "macd", "macd_signal", "w
                  "rsi_prev", "macd_prev", "williams_r_prev", "cci_prev", "condition_count", "tier", "conditions")
 
 
-def latest_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tickers whose own latest bar earns a Diamond, Golden or Silver tier."""
-    return scr.shortlist(indicator_table(spark, tables_dir, TIER_INPUT)).select(*SHORTLIST_OUT)
+def latest_shortlist(spark: SparkSession, tables_dir: str, save_to: str | None = None) -> DataFrame:
+    """Tickers whose own latest bar earns a Diamond, Golden or Silver tier.
+
+    With ``save_to``, the histories there take in every ticker's latest tier and the shortlisted indicator rows.
+    """
+    if not save_to:
+        return scr.shortlist(indicator_table(spark, tables_dir, TIER_INPUT)).select(*SHORTLIST_OUT)
+    store = Histories(spark, tables_dir, save_to)
+    latest = materialize(scr.classify(scr.latest_rows(indicator_table(spark, tables_dir))))
+    chosen = latest.where(F.col("tier") != scr.NO_TIER)
+    for name, rows in {"tier_history": latest, "indicator_history": chosen}.items():
+        stored = store.read(name)
+        store.save(name, hist.replace_by_key(stored, rows.select(*stored.columns), ["bar_date", "ticker"]))
+    return chosen.select(*SHORTLIST_OUT)
 
 
 def latest_signal_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,14 +238,19 @@ def latest_indicator_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ticker", "bar_date", "close", "rsi", "macd", "williams_r", "sma20", "sma50", "sma200", "ad_line")
 
 
-def publish_shortlist_series(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    """The full indicator series of each shortlisted ticker, filed under the run
-    date and its tier folder (write with ``files.publish_run``)."""
+def publish_shortlist_series(spark: SparkSession, tables_dir: str, run_date=None, save_to: str | None = None) -> DataFrame:
+    """The full indicator series of each shortlisted ticker, under the run date and its tier folder. ``save_to`` files
+    them there, in place of what an earlier run of the same date left."""
     ind = indicator_table(spark, tables_dir, shared=True)
     run = as_date(run_date) if run_date is not None else newest_bar_date(spark, tables_dir)
     chosen = scr.shortlist(ind).select("ticker", F.replace(F.col("tier"), F.lit(" "), F.lit("_")).alias("tier_dir"))
-    return ind.join(chosen, "ticker").select(
+    rows = ind.join(chosen, "ticker").select(
         run.alias("run_date"), "tier_dir", "ticker", "bar_date", "close", *[c for c in INDICATOR_COLUMNS])
+    if not save_to:
+        return rows
+    day = spark.range(1).select(run).first()[0]
+    publish_run(rows, save_to, day)
+    return read_published_run(spark, save_to, day).withColumn("run_date", as_date(day)).select(*rows.columns)
 
 
 # ---------------------------------------------------------------- backtests
@@ -291,9 +309,10 @@ def results_for(ind: DataFrame, run_date) -> DataFrame:
     return both.withColumn("run_date", as_date(run_date)).select(*RESULT_OUT)
 
 
-def backtest_results(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
+def backtest_results(spark: SparkSession, tables_dir: str, run_date=None, save_to: str | None = None) -> DataFrame:
+    """Both backtests of the shortlisted tickers, stamped with the run date; ``save_to`` keeps them as a history there."""
     run = run_date if run_date is not None else newest_bar_date(spark, tables_dir)
-    return results_for(indicator_table(spark, tables_dir, BACKTEST_INPUT, with_peaks=True, shared=True), run)
+    return kept_history(results_for(indicator_table(spark, tables_dir, BACKTEST_INPUT, with_peaks=True, shared=True), run), save_to)
 
 
 def common_backtest_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,11 +348,11 @@ def cumulative_tier_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tier history and briefing
 
-def replace_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replace_tier_history(spark: SparkSession, tables_dir: str, save_to: str | None = None) -> DataFrame:
     """Upsert of each ticker's latest tier into a stored tier history. The
     stored history stands in as every tier row with the latest date reading
-    ``None``; the batch is the latest rows. (Write with
-    ``files.write_history_json``.)"""
+    ``None``; the batch is the latest rows. ``save_to`` keeps the
+    result as a history there."""
     tiers = materialize(scr.classify(indicator_table(spark, tables_dir, TIER_INPUT)).select("ticker", "bar_date", "tier"))
     from pyspark.sql import Window
     last = F.max("bar_date").over(Window.partitionBy("ticker"))
@@ -341,11 +360,12 @@ def replace_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = marked.select("ticker", "bar_date",
                            F.when(F.col("_is_last"), F.lit(scr.NO_TIER)).otherwise(F.col("tier")).alias("tier"))
     batch = marked.where("_is_last").select("ticker", "bar_date", "tier")
-    return hist.replace_by_key(stored, batch, ["bar_date", "ticker"])
+    return kept_history(hist.replace_by_key(stored, batch, ["bar_date", "ticker"]), save_to)
 
 
-def backfill_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hist.backfill_tiers(read_table(spark, tables_dir, "bar_history"))
+def backfill_tier_history(spark: SparkSession, tables_dir: str, save_to: str | None = None) -> DataFrame:
+    """Tiers of all dates from all history files; ``save_to`` keeps them as a history there."""
+    return kept_history(hist.backfill_tiers(read_table(spark, tables_dir, "bar_history")), save_to)
 
 
 def tier_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,16 +411,14 @@ def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ld.landing_rejects(read_table(spark, tables_dir, "bar_landings"))
 
 
-def latest_landed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full reload of a bar history from landed exports alone (write with
-    ``files.write_snapshot``)."""
-    return latest_landed(landed_bars(spark, tables_dir)).select(*BAR_OUT)
+def latest_landed_bars(spark: SparkSession, tables_dir: str, save_to: str | None = None) -> DataFrame:
+    """Full reload of a bar history from landed exports alone; ``save_to`` keeps it as a new version there."""
+    return kept_snapshot(latest_landed(landed_bars(spark, tables_dir)).select(*BAR_OUT), save_to)
 
 
-def refresh_bar_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every basket history upserted with landed bars (write each run with
-    ``files.write_snapshot``; never over the history being read)."""
-    return refreshed_histories(spark, tables_dir).select("source_file", *BAR_OUT)
+def refresh_bar_history(spark: SparkSession, tables_dir: str, save_to: str | None = None) -> DataFrame:
+    """Every basket history upserted with landed bars; ``save_to`` keeps them as a new version there, by history file."""
+    return kept_snapshot(refreshed_histories(spark, tables_dir).select("source_file", *BAR_OUT), save_to, by=["source_file"])
 
 
 BASKET_KEYS = ("basket", "ticker")

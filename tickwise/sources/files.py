@@ -27,8 +27,43 @@ DEFAULT_NULL_TOKENS = ("NULL", "null", "")
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV file or folder with a header, column types inferred (opt-in convenience)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    """CSV file or folder with a header, column types inferred (opt-in convenience).
+
+    Columns are matched by header name, and one that a file lacks is NULL. Where files with different headers disagree on
+    a type, the wider number type holds, and text if one of them is no number.
+    """
+    layouts = list(files_by_header(spark, path).values())
+    if len(layouts) < 2:
+        return spark.read.csv(path, header=True, inferSchema=True)
+    kinds: dict[str, T.DataType] = {}
+    for files in layouts:
+        for field in spark.read.csv(files, header=True, inferSchema=True).schema.fields:
+            kinds[field.name] = _wider(kinds.get(field.name, field.dataType), field.dataType)
+    texts = [spark.read.csv(files, header=True) for files in layouts]
+    return reduce(_union_by_name, texts).select(*[F.col(f"`{name}`").cast(kind).alias(name) for name, kind in kinds.items()])
+
+
+NUMBERS = (T.IntegerType(), T.LongType(), T.DoubleType())
+
+
+def _wider(one: T.DataType, other: T.DataType) -> T.DataType:
+    if one == other:
+        return one
+    return max(one, other, key=NUMBERS.index) if one in NUMBERS and other in NUMBERS else T.StringType()
+
+
+def _union_by_name(one: DataFrame, other: DataFrame) -> DataFrame:
+    return one.unionByName(other, allowMissingColumns=True)
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under ``path`` by their first line, since one CSV scan gives all its files the columns of one of them."""
+    lines = (spark.read.text(path).where("_metadata.file_block_start = 0")
+             .select(decoded_path(F.col("_metadata.file_path")).alias("file"), "value", F.monotonically_increasing_id().alias("at")))
+    alike: dict[str, list[str]] = {}
+    for r in lines.groupBy("file").agg(F.min_by("value", "at").alias("head")).orderBy("file").collect():
+        alike.setdefault(r["head"], []).append(r["file"])
+    return alike
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
@@ -36,16 +71,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
     """CSV scan with a declared schema; columns are matched by header name, so
     files whose writers ordered the columns differently read alike."""
     schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    if missing_ok and not _exists(spark, path):
+    if missing_ok and not exists(spark, path):
         return spark.createDataFrame([], schema)
-    lines = (spark.read.text(path).where("_metadata.file_block_start = 0")
-             .select(decoded_path(F.col("_metadata.file_path")).alias("file"), "value", F.monotonically_increasing_id().alias("at")))
-    heads = lines.groupBy("file").agg(F.min_by("value", "at").alias("head")).collect()
-    alike: dict[str, list[str]] = {}
-    for r in heads:
-        alike.setdefault(r["head"], []).append(r["file"])
     parts = []
-    for files in alike.values():  # one scan per order of columns
+    for files in files_by_header(spark, path).values():
         raw = spark.read.option("header", "true").option("inferSchema", "false").csv(files)
         parts.append(raw.select(*[_lenient(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields]))
     return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
@@ -132,7 +161,7 @@ def read_history_json(spark: SparkSession, path: str, schema: T.StructType | str
     written as strings read as numbers. A missing path is an empty history.
     """
     schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     kinds = (spark.read.text(path).groupBy(decoded_path(F.col("_metadata.file_path")).alias("file"))
@@ -151,7 +180,7 @@ def write_history_json(df: DataFrame, path: str, mode: str = "overwrite") -> Non
      .json(path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -168,7 +197,7 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def _committed(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, os.path.join(path, "_SUCCESS"))
+    return exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def write_snapshot(df: DataFrame, root: str, fmt: str = "parquet", by: Sequence[str] = ()) -> str:
@@ -195,6 +224,16 @@ def read_saved_history(spark: SparkSession, root: str, schema: T.StructType | st
     return read_history_json(spark, current_snapshot_path(spark, root) or os.path.join(root, "none"), schema)
 
 
+def kept_history(df: DataFrame, root: str | None) -> DataFrame:
+    """``df``, saved as a history first if a folder is given. The saved rows are read back, so nothing is computed twice."""
+    return read_history_json(df.sparkSession, save_history(df, root), df.schema) if root else df
+
+
+def kept_snapshot(df: DataFrame, root: str | None, by: Sequence[str] = ()) -> DataFrame:
+    """``df``, written as a new Parquet version first and read back if a folder is given."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_snapshot(df, root, by=by)).select(*df.columns) if root else df
+
+
 def publish_run(df: DataFrame, root: str, run_date, by: Sequence[str] = ("tier_dir",)) -> str:
     """File a run's rows under its date, in folders by ``by``.
 
@@ -243,11 +282,13 @@ def read_partition_versions(spark: SparkSession, root: str, by: Sequence[str], s
 
 
 def read_latest_named_file(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Rows of the CSV file in ``folder`` whose name sorts last (all text)."""
-    df = spark.read.option("header", "true").option("pathGlobFilter", pattern).csv(folder) \
-        .withColumn("_file_name", F.col("_metadata.file_name"))
-    last = df.agg(F.max("_file_name")).scalar()
-    return df.where(F.col("_file_name") == last).drop("_file_name")
+    """Rows of the CSV file in ``folder`` whose name sorts last (all text), under the names in its own header."""
+    names = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+             .select(F.col("_metadata.file_name").alias("name"), decoded_path(F.col("_metadata.file_path")).alias("path")))
+    newest = names.agg(F.max_by("path", "name")).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"no file like {pattern} in {folder}")
+    return spark.read.csv(newest, header=True)
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
