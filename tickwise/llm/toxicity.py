@@ -23,7 +23,6 @@ from tickwise.session import materialize
 from tickwise.sources.tables import read_table
 
 TRAINING_ROWS = 20_000   # bound on the labelled documents that the lexicon is learned from
-TERMS = 5_000            # bound on the lexicon
 STEM = (4, 7)            # lengths of stems
 FUZZY_LENGTH = 5         # shorter terms must match exactly
 WINDOW = 12              # words on either side that count as context
@@ -156,7 +155,10 @@ def prior(kind: tuple[str, int, bool]) -> float:
 
 
 def learn_terms(rows: DataFrame) -> list[tuple[str, bool]]:
-    """Words and stems that tell toxic from clean documents beyond chance, given how many were tried."""
+    """Words and stems that tell toxic from clean documents beyond chance, given how many were tried.
+
+    ``rows`` are at most ``TRAINING_ROWS`` documents, which bounds the terms too.
+    """
     tokens = rows.select(F.split(F.lower("text"), r"[^\p{L}\p{N}]+").alias("word"), "label")
     # A word counts once after each different word, so copies of one document don't pass for evidence.
     pairs = (tokens.select(F.explode(F.arrays_zip(F.concat(F.array(F.lit("")), "word").alias("before"), "word")).alias("p"),
@@ -177,7 +179,7 @@ def learn_terms(rows: DataFrame) -> list[tuple[str, bool]]:
     tried = max(words.where("uses >= 3").count(), 1)
     both = words.withColumn("stem", F.lit(False)).unionByName(stems.withColumn("stem", F.lit(True)))
     picked = (both.where((F.col("uses") >= 3) & (share >= F.when(F.col("stem"), 0.95).otherwise(0.8))).withColumn("evidence", evidence)
-              .where(F.col("evidence") > math.log(tried)).orderBy(F.desc("evidence"), "word").limit(TERMS).collect())
+              .where(F.col("evidence") > math.log(tried)).select("word", "stem").collect())
     chosen = {r["word"] for r in picked if r["stem"]}
     inside = lambda word, least: any(word[:n] in chosen for n in range(STEM[0], min(len(word) - least, STEM[1]) + 1))
     return sorted({(r["word"], r["stem"]) for r in picked if not inside(r["word"], int(r["stem"]))})
