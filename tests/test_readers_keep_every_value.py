@@ -1,15 +1,17 @@
 """Files with reordered columns, other layouts and awkward names lose nothing. All contents are made up."""
 
+import csv
 import datetime as dt
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tickwise.functions.parsing import to_whole_long
 from tickwise.operators.reconcile import reconcile
-from tickwise.sources import files
+from tickwise.sources import deliveries, files
 from tickwise.sources.landings import parse_export_lines, read_export_files
 
 
@@ -39,13 +41,13 @@ def test_csv_files_of_one_folder_may_order_columns_differently(spark, scratch):
 def test_delivered_file_by_header_with_skipped_lines(spark, scratch):
     write(scratch, "x.csv", 'top, "line"\nsecond\nnote,id\n"a, ""b""\n\\c",1\n,\n NULL ,2\n')
     write(scratch, "y.csv", "top\nsecond\nid,note\n3,null\n")
-    found = files.read_with_format(spark, scratch, ["id", "note"], {"skip_lines": 2})
+    found = deliveries.read_with_format(spark, scratch, ["id", "note"], {"skip_lines": 2})
     assert sorted(map(tuple, found.collect()), key=str) == sorted(
         [("1", 'a, "b"\n\\c'), (None, None), ("2", " NULL "), ("3", None)], key=str)
     with pytest.raises(Exception, match="not expected"):
-        files.read_with_format(spark, scratch, ["id"], {"skip_lines": 2}).collect()
+        deliveries.read_with_format(spark, scratch, ["id"], {"skip_lines": 2}).collect()
     with pytest.raises(ValueError, match="unknown format options"):
-        files.read_with_format(spark, scratch, ["id"], {"skip": 2})
+        deliveries.read_with_format(spark, scratch, ["id"], {"skip": 2})
 
 
 def test_tickers_come_from_file_names_as_written(spark, scratch):
@@ -78,3 +80,27 @@ def test_rerun_replaces_the_whole_day(spark, scratch):
         files.publish_run(rows.withColumn("run_date", F.lit(date)), scratch, date)
     assert {r["ticker"] for r in files.read_published_run(spark, scratch, day).collect()} == {"A"}
     assert files.read_published_run(spark, scratch, other).count() == 2
+
+
+def test_quoted_line_breaks_across_pieces_of_a_file(spark, scratch):
+    """Made-up records with line breaks, doubled and stray quotes, read in pieces of 64 bytes and as a whole."""
+    rng = random.Random(3)
+    cell = lambda: "".join(rng.choices(["a", "b", ",", '"', "\n", " ", "long words ", "\r\n", "é"], k=rng.choice([0, 1, 3, 30])))
+    wanted = []
+    for number in range(3):
+        rows = [[str(i), cell(), cell()] for i in range(60)]
+        wanted += rows
+        with open(f"{scratch}/{number}.csv", "w", encoding="utf-8", newline="") as file:
+            file.write("made for the test\nid,note,more\n" if number else "made for the test\nmore,note,id\n")
+            csv.writer(file, lineterminator="\n").writerows(rows if number else [row[::-1] for row in rows])
+            file.write('x"y,5" pipe,"closed"z\n')
+            wanted.append(["x\"y", '5" pipe', "closedz"] if number else ["closedz", '5" pipe', "x\"y"])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("64", before):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            found = deliveries.read_with_format(spark, scratch, ["id", "note", "more"], {"skip_lines": 1}, null_tokens=())
+            assert sorted(map(list, found.collect())) == sorted(wanted)
+            assert size != "64" or found.rdd.getNumPartitions() > 20
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)

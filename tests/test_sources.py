@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tickwise.functions.parsing import to_double, to_utc_date, to_whole_long
-from tickwise.sources import files
+from tickwise.sources import deliveries, files
 from tickwise.sources.landings import landing_rejects, parse_export_lines, read_export_files
 
 
@@ -84,7 +84,7 @@ def test_delimited_file_with_options(spark, scratch):
     path = os.path.join(scratch, "extract.psv")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("id|note|price\n1|\"a|b\"|NULL\n2||3.5\n\n3|null|x\n")
-    df = files.read_with_format(spark, path, ["id", "note", "price"], {"delimiter": "|", "header": True})
+    df = deliveries.read_with_format(spark, path, ["id", "note", "price"], {"delimiter": "|", "header": True})
     assert sorted(tuple(r) for r in df.collect()) == [("1", "a|b", None), ("2", None, "3.5"), ("3", None, "x")]
 
 

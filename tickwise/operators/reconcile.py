@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.text import strip_outer_space
-from tickwise.sources.files import DEFAULT_NULL_TOKENS
+from tickwise.sources.deliveries import DEFAULT_NULL_TOKENS
 
 
 def _as_text(field: T.StructField) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators.reconcile import normalize_file
 from tickwise.plans.upkeep import TRADE_COLUMNS
-from tickwise.sources.files import read_with_format
+from tickwise.sources.deliveries import read_with_format
 
 
 def delivered_trades(spark: SparkSession, path: str, skip_lines: int = 0) -> DataFrame:

@@ -132,7 +132,7 @@ def reconcile_delivery(spark: SparkSession, table: DataFrame, file_path: str, op
     the declared format options, only the file's columns of the table are
     scanned, and the result holds the differing rows, their counts per side
     and the column profile of both sides."""
-    from tickwise.sources.files import read_with_format
+    from tickwise.sources.deliveries import read_with_format
     from tickwise.sources.tables import read_table_like
     columns = list(columns or table.columns)
     file = read_with_format(spark, file_path, columns, options)
