@@ -64,12 +64,13 @@ def history_versions(raw: DataFrame, keys: Sequence[str] = ("customer_id",),
                      ts: str = "load_timestamp") -> DataFrame:
     """Superseded versions as closed, non-current rows: each ends the day before
     the next superseded version starts; the last superseded one stays open."""
-    keys = list(keys)
-    attrs = _attributes(raw, keys, ts)
-    sup = superseded_versions(raw, keys, ts)
-    nxt = F.lead(F.to_date(F.col(ts))).over(_oldest_first(keys, ts, attrs))
-    return sup.select(*raw.columns, F.to_date(F.col(ts)).alias("start_date"),
-                      F.date_sub(nxt, 1).alias("end_date"), F.lit(False).alias("is_current"))
+    # From newest to oldest, the row before is the version that came next; before the second newest is the current one.
+    newest_first = _newest_first(keys, ts, _attributes(raw, keys, ts))
+    start = F.to_date(F.col(ts))
+    ranked = raw.withColumns({"_rn": F.row_number().over(newest_first), "_next": F.lag(start).over(newest_first)})
+    return ranked.where(F.col("_rn") > 1).select(
+        *raw.columns, start.alias("start_date"), F.when(F.col("_rn") > 2, F.date_sub("_next", 1)).alias("end_date"),
+        F.lit(False).alias("is_current"))
 
 
 def single_versions(raw: DataFrame, keys: Sequence[str] = ("customer_id",),

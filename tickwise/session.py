@@ -47,9 +47,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def work_folder(spark: SparkSession) -> str:
     """The shared checkpoint folder for tables that later steps read again.
 
-    Where none is set, as on a single machine, a new temporary folder becomes the checkpoint folder.
+    Where none is set on a single machine, a new temporary folder becomes the checkpoint folder. On a cluster that is an
+    error, since other machines could not see it.
     """
     if not checkpoint_dir(spark):
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickwise-"))
     return checkpoint_dir(spark)
 
