@@ -40,23 +40,28 @@ WHOLE = -1          # stands for all windows of a text
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of every word, from the sums of its characters times powers of a base."""
-    chars = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), "<u4")
+    """A 64-bit hash of every word."""
+    return placed_words((text or "").lower())[0]
+
+
+def placed_words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, from the sums of its characters times powers of a base, and the place of its first one."""
+    chars = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
     kind = KINDS[np.minimum(chars, len(KINDS) - 1)]
     kind[(chars >= 0x20000) & (chars <= 0x3FFFF)] = 2
     begins = kind == 2
     begins[1:] |= kind[:-1] > 0
     begins[:1] = True
     inside = kind != 1
-    chars, starts = chars[inside], np.flatnonzero(begins[inside])
+    chars, starts, first = chars[inside], np.flatnonzero(begins[inside]), np.flatnonzero(begins & inside)
     if not len(starts):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), first
     lengths = np.diff(starts, append=len(chars))
     place = np.arange(len(chars)) - np.repeat(starts, lengths)
     parts = np.multiply.accumulate(np.full(lengths.max(), BASES[0], np.uint64))[place] * (chars + np.uint64(1))
     hashes = np.add.reduceat(parts, starts)
     hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(BASES[1])
-    return hashes ^ (hashes >> np.uint64(29))
+    return hashes ^ (hashes >> np.uint64(29)), first
 
 
 def window_digests(hashes: np.ndarray, size: int, base: int) -> np.ndarray:
@@ -81,22 +86,53 @@ def window_units(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.nda
     return least + np.arange(len(least)), digests
 
 
-def text_units(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of the different units, their digests, and digests of all words that share a window with each.
+def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or greatest of every ``width`` values in a row, from those of half as many."""
+    size = 1
+    while 2 * size <= width:
+        values, size = best(values[:-size], values[size:]), 2 * size
+    return best(values[:len(values) - width + size], values[width - size:]) if size < width else values
+
+
+def text_units(texts: list[str | None], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, position and digest of the different units of all texts, and a digest of all words that share a window with each.
 
     Units that come again within a window's length, as in "la la la", have surroundings that equal no others.
     """
-    hashes = word_hashes(text)
-    at, digests = window_units(hashes, min_words)
-    at = np.unique(at)
-    own, reach = digests[at], min_words - min(UNIT_WORDS, min_words)
+    texts = [(text or "").lower() for text in texts]
+    hashes, first = placed_words("\n".join(texts))
+    owner = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), first, side="right")
+    size = min(UNIT_WORDS, min_words)
+    reach = min_words - size
+    # All texts in one row, with room between them that no window crosses.
+    begins = np.searchsorted(owner, np.arange(len(texts))) + reach * np.arange(1, len(texts) + 1)
+    place = np.arange(len(hashes)) + reach * (owner + 1)
+    words = np.zeros(len(hashes) + reach * (len(texts) + 1) + min_words, np.uint64)
+    text = np.full(len(words), -1)
+    words[place], text[place] = hashes, owner
+    same = lambda width: (text[:len(text) - width + 1] == text[width - 1:]) & (text[:len(text) - width + 1] >= 0)
+    digests = np.where(same(size), window_digests(words, size, BASES[0]), np.uint64((1 << 64) - 1))
+    least = np.where(same(min_words), sliding(np.minimum, digests, reach + 1), np.uint64(0))
     edge = np.zeros(reach, np.uint64)
-    around = window_digests(np.concatenate([edge, hashes, edge]), min_words + reach, BASES[1])[at]
+    chosen = sliding(np.maximum, np.concatenate([edge, least, edge]), reach + 1) == digests
+    at = np.flatnonzero(chosen & same(size))
+    own, around = digests[at], window_digests(words, min_words + reach, BASES[1])[at - reach]
     order = np.lexsort((at, own))
     again = np.flatnonzero((own[order][1:] == own[order][:-1]) & (np.diff(at[order]) < min_words))
-    near = np.union1d(order[again], order[again + 1])
-    around[near] += (at[near] + 1).astype(np.uint64)
-    return at.astype(np.int32), own.view(np.int64), around.view(np.int64)
+    near, inside = np.union1d(order[again], order[again + 1]), at - begins[text[at]]
+    around[near] += (inside[near] + 1).astype(np.uint64)
+    return text[at], inside.astype(np.int32), own.view(np.int64), around.view(np.int64)
+
+
+def unit_rows(min_words: int, placed: bool):
+    """For ``mapInArrow``: the digest of every unit, with its text, position and surroundings if ``placed``."""
+    def rows(batches):
+        for batch in (b.slice(at, TEXTS) for b in frugal(batches) for at in range(0, b.num_rows, TEXTS)):
+            text, at, unit, around = text_units(batch["text"].to_pylist(), min_words)
+            keys = [batch[name].take(pa.array(text)) for name in ("__rank", "__version")] if placed else []
+            yield pa.record_batch([*keys, at, unit, around] if placed else [unit],
+                                  names=["rank", "version", "at", "unit", "around"] if placed else ["unit"])
+    return rows
 
 
 def text_windows(text: str, units: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,10 +192,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     copies = (whole.join(whole.groupBy(same).agg(F.min("rank").alias("first")), same).where("rank > first")
               .select(key).distinct())
 
-    units = (keyed.select(*keys, F.col(text_col).alias("text"))
-             .mapInArrow(digest_rows(lambda text: text_units(text, min_words), ["text"], ["at", "unit", "around"]),
-                         "rank long, version long, at int, unit long, around long"))
-    shared = materialize(units.groupBy("unit").agg(F.count("*").alias("uses")).where("uses > 1"))
+    texts = keyed.select(*keys, F.col(text_col).alias("text"))
+    shared = materialize(texts.select("text").mapInArrow(unit_rows(min_words, False), "unit long")
+                         .groupBy("unit").agg(F.count("*").alias("uses")).where("uses > 1"))
+    units = texts.mapInArrow(unit_rows(min_words, True), "rank long, version long, at int, unit long, around long")
     around = materialize(join_crowded(units, shared, ["unit"], "uses").drop("uses").join(copies, key, "left_anti"))
     alike = around.groupBy("unit", "around").agg(F.min(place).alias("first"), F.count("*").alias("uses"))
     settled = (around.join(alike.where("uses > 1").select("unit", "around", "first"), ["unit", "around"])
