@@ -15,6 +15,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby, pairwise, tee
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,9 @@ from pyspark.sql import types as T
 from tickwise.session import materialize
 from tickwise.sources.files import decoded_path
 
+# Functions that run in Spark's Python workers are shipped with the job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Cell texts that a delivered file uses for a missing value.
 DEFAULT_NULL_TOKENS = ("NULL", "null", "")
 OPTIONS = {"delimiter": ",", "header": True, "quote": '"', "escape": None, "encoding": "UTF-8", "skip_lines": 0,
