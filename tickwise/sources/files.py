@@ -209,22 +209,40 @@ def read_current_snapshot(spark: SparkSession, root: str, fmt: str = "parquet")
     return spark.read.format(fmt).load(path) if path else None
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of the committed versions under ``root``, oldest first, found with one listing."""
+    return sorted(path.split("/")[-2] for path in _matching(spark, os.path.join(root, "v=*", "_SUCCESS")))
+
+
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(jpath) or []
+    return [status.getPath().toString() for status in found]
+
+
+def partition_folders(spark: SparkSession, root: str, by: Sequence[str]) -> tuple[list[str], list[str]]:
+    """Partition folders of all committed versions under ``root``: the newest of every partition, and those it replaced."""
+    versions = set(committed_versions(spark, root))
+    found = sorted(path.split("/")[-len(by) - 1:] for path in _matching(spark, os.path.join(root, "v=*", *[f"{c}=*" for c in by])))
+    newest: dict[tuple[str, ...], str] = {}
+    replaced = []
+    for version, *partition in found:
+        if version in versions:
+            if (before := newest.get(tuple(partition))) is not None:
+                replaced.append(os.path.join(root, before, *partition))
+            newest[tuple(partition)] = version
+    return [os.path.join(root, version, *partition) for partition, version in newest.items()], replaced
+
+
 def read_partition_versions(spark: SparkSession, root: str, by: Sequence[str], schema: str) -> DataFrame | None:
     """A table whose versions each hold only the partitions they changed: of every partition folder the newest committed one.
 
     ``schema`` includes the partition columns ``by``. None when nothing is committed yet. A version without rows commits
     an empty table.
     """
-    versions = [v for v in _list_dirs(spark, root) if v.startswith("v=") and _committed(spark, os.path.join(root, v))]
-    if not versions:
-        return None
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(root, "v=*", *[f"{c}=*" for c in by]))
-    found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(jpath) or []
-    folders = sorted(status.getPath().toString().split("/")[-len(by) - 1:] for status in found)
-    newest = {tuple(partition): version for version, *partition in folders if version in versions}
-    if not newest:
-        return spark.createDataFrame([], schema)
-    paths = [os.path.join(root, version, *partition) for partition, version in newest.items()]
+    paths, _ = partition_folders(spark, root, by)
+    if not paths:
+        return spark.createDataFrame([], schema) if committed_versions(spark, root) else None
     return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("v")
 
 
