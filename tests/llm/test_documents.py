@@ -371,3 +371,40 @@ def test_stray_quotes_and_tables_in_tables():
     assert html_text.html_text('<a href="x"">one</a> and <a title=\'a>b\' href="y">two</a>') == "one and two"
     nested = html_text.html_text("<table><tr><td>a<td>b" * 3000 + "deep")
     assert nested.split() == ["a", *["b", "a"] * 2999, "bdeep"]
+
+
+def test_cells_that_span_columns_and_rows_keep_the_others_in_place():
+    table = ("<table><tr><th rowspan=2>Team<th colspan=2>Points<th>Rank<tr><td>home<td>away<td>now"
+             "<tr><td>Reds<td>10<td>7<td>1<tr><td colspan='3'>all others together<td>2</table>")
+    assert html_text.html_text(table).split("\n") == ["Team  Points         Rank",
+                                                      "      home  away     now",
+                                                      "Reds  10    7        1",
+                                                      "all others together  2"]
+    odd = "<table><tr><td rowspan=0>a<td colspan=x>b<td colspan=-3>c<tr><td>d<td colspan=99999999999>e<tr><td>f</table>"
+    assert html_text.html_text(odd) == "a  b  c\n   d  e\n   f"
+
+
+def test_tables_of_any_depth_and_width_keep_all_text_without_much_padding():
+    deep = html_text.html_text("<table><tr><td>a<td>b" * 3000 + "deep")
+    assert deep.split() == ["a", "b"] * 2999 + ["a", "bdeep"]
+    wide = html_text.html_text("<table><tr><td>" + "long " * 20000 + "<td>end" + "<tr><td>x<td>y" * 2000)
+    assert wide.startswith("long long") and wide.split("\n")[1:] == ["x  y"] * 2000
+    stairs = html_text.html_text("<table>" + "<tr><td rowspan=9999>a" * 2000)
+    assert stairs.split() == ["a"] * 2000 and len(stairs) < 2000 * 210
+
+
+def test_what_a_browser_hides_and_shows():
+    sheet = """<style>/* p{display:none} */ .gone, #no {display:none} p.ghost{visibility:hidden} .gone.back{display:block}
+               @media print {b{display:none}} @media screen{i{display:none}} a:hover, div a{display:none}</style>"""
+    for page, text in {
+            sheet + "<p class='x gone'>1</p><p class='gone back'>2 <b>b</b><i>i</i> <a>a</a></p>": "2 b a",
+            sheet + "<div class=ghost>3</div><p class=ghost>4<span style='visibility:visible'>5</span>": "3\n\n5",
+            sheet + "<u id=no>6</u><u id=yes>7</u><u id=no style='display:inline'>8</u>": "78",
+            "<ol style='visibility:hidden'><li>a<li style='visibility:visible'>b</ol>": "2. b",
+            "<textarea>a &amp; b <i></textarea>": "a & b <i>",
+            "<details>x<summary>More</summary>body</details>": "More",
+            "<details open><summary>More</summary>body</details>": "More\nbody",
+            "<dialog>no</dialog><dialog open>yes</dialog>": "yes",
+            "Go: <input type=submit value='Send &amp; close'><input type=reset><input type=hidden value=z>": "Go: Send & close Reset",
+    }.items():
+        assert html_text.html_text(page) == text, page
