@@ -232,6 +232,11 @@ def test_quality_on_held_out_texts(spark, odd):
     rows = quality.score_quality(docs_of(spark, texts), labels).collect()
     right = [(r["quality_score"] >= 0.5) == (r["doc_id"] % 4 != 0) for r in rows]
     assert np.mean(right) > 0.97
+    sample = docs_of(spark, texts[:9]).select("text", F.lit(1).alias("label"), F.col("doc_id").alias("place"))
+    sizes = np.cumsum([len(quality.feature_shares(t)[0]) for t in texts[:9]])
+    for fitting in (0, 4, 9):                                  # the sample ends before its features exceed the bound
+        bound = int(sizes[fitting - 1]) if fitting else int(sizes[0]) - 1
+        assert len(quality.training_examples(sample, bound)) == fitting
     blank = quality.score_quality(odd, labels.limit(0)).collect()
     assert len(blank) == odd.count() and {r["quality_score"] for r in blank} == {0.5}
 

@@ -12,9 +12,10 @@ def remainder(id_col: str, parts: int):
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, label: str, parts: int, held_out: int, rows: int) -> DataFrame:
-    """``text, label`` of at most ``rows`` labelled documents, chosen by hash, none of them held out."""
+    """``text, label, place`` of at most ``rows`` labelled documents, none of them held out. They are those that come first
+    by ``place``, a hash of the id."""
     chosen = (labels.where(F.col(label).isin(0, 1) & (remainder("doc_id", parts) != held_out))
               .select("doc_id", F.col(label).cast("int").alias("label")).dropDuplicates(["doc_id"])
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+              .withColumn("place", F.xxhash64("doc_id")).orderBy("place", "doc_id").limit(rows))
     # At most ``rows`` pairs of numbers, so the texts need no shuffle.
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label", "place")

@@ -1,7 +1,7 @@
 """Quality scores from a supervised subword embedding classifier.
 
 Every word gives hashed features: the word, its character n-grams, and a mark if it repeats the word before it. A document is the average of its features' learned vectors, followed by a softmax layer. Training is
-stochastic gradient descent in numpy on a bounded sample of labelled documents.
+stochastic gradient descent in numpy on a sample of labelled documents, bounded in documents and in features.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.labelled import remainder, training_rows
+from tickwise.session import materialize
 from tickwise.sources.tables import read_table
 
 TRAINING_ROWS = 4_000    # bound on the labelled documents that are fitted
+TRAINING_FEATURES = 40_000_000       # bound on their distinct features, 8 bytes each, which the fit holds in memory
 BITS = 17                # of a hashed feature
 SIZE = 8                 # length of the vectors
 EPOCHS, RATE = 5, 0.3
@@ -80,23 +82,32 @@ def text_score(weights: np.ndarray, bias: float, text: str | None) -> float:
     return float(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, parts: int = 3, held_out: int = 1) -> DataFrame:
+def training_examples(rows: DataFrame, most_features: int) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """Features, shares and label of the sampled texts, in order of ``place`` as far as ``most_features`` allow."""
+    def features(batches):
+        for batch in batches:
+            found = [feature_shares(t) for t in batch["text"]]
+            yield pd.DataFrame({"features": [f[0].tobytes() for f in found], "shares": [f[1].tobytes() for f in found],
+                                "label": batch["label"], "place": batch["place"]})
+
+    found = materialize(rows.mapInPandas(features, "features binary, shares binary, label int, place long"))
+    sizes = sorted(found.select("place", F.length("features") / 4).collect())
+    fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), most_features, "right")
+    if fitting < len(sizes):
+        found = found.where(F.col("place") < sizes[fitting][0])
+    examples = sorted((bytes(r["features"]), bytes(r["shares"]), r["label"]) for r in found.collect())
+    return [(np.frombuffer(b, np.int32), np.frombuffer(s, np.float32), y) for b, s, y in examples]
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, parts: int = 3, held_out: int = 1,
+                  most_features: int = TRAINING_FEATURES) -> DataFrame:
     """``docs`` with ``quality_score``, the probability that a text's label is 1. Every row and column stays.
 
     ``labels(doc_id, quality)`` train the model, leaving out the ids whose hash remainder is ``held_out``. Texts are
     read whole. NULL and empty texts get the score of the bias; without any label every score is 0.5.
     """
     rows = training_rows(docs, labels, "quality", parts, held_out, TRAINING_ROWS)
-
-    def features(batches):
-        for batch in batches:
-            found = [feature_shares(t) for t in batch["text"]]
-            yield pd.DataFrame({"features": [f[0].tobytes() for f in found], "shares": [f[1].tobytes() for f in found],
-                                "label": batch["label"]})
-
-    fitted = rows.mapInPandas(features, "features binary, shares binary, label int").collect()
-    examples = sorted((bytes(r["features"]), bytes(r["shares"]), r["label"]) for r in fitted)
-    weights, bias = train([(np.frombuffer(b, np.int32), np.frombuffer(s, np.float32), y) for b, s, y in examples])
+    weights, bias = train(training_examples(rows, most_features))
 
     @F.arrow_udf("double")
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
