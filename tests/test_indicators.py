@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from helpers import bars_df, wave_bars, weekdays
-from tickwise.operators.indicators import IndicatorParams, ema, indicators
+from tickwise.operators.indicators import IndicatorParams, ema, indicators, native_indicators
 
 
 def collect(df, cols):
@@ -90,3 +90,14 @@ def test_nan_never_leaves_the_pandas_stage(spark):
     nan_count = out.select(*[F.sum(F.isnan(c).cast("int")).alias(c) for c in
                              ("macd", "macd_signal", "rsi", "mfi", "cci", "williams_r")]).first()
     assert all(v == 0 for v in nan_count)
+
+
+def test_a_series_takes_one_grouped_pass_with_the_digits_of_window_frames(spark):
+    rows = [r for n in (1, 2, 13, 14, 19, 20, 21, 230) for r in wave_bars(f"L{n}.NS", n)]
+    for i, missing in ((60, 2), (100, 3), (130, 4), (170, 6), (250, 3)):      # one missing close, high, low, volume, high
+        rows[i] = (*rows[i][:missing], None, *rows[i][missing + 1:])
+    bars = bars_df(spark, rows)
+    found = indicators(bars, with_peaks=True, with_volume=True)
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    frames = native_indicators(bars, with_peaks=True, with_volume=True)
+    assert collect(found, frames.columns) == collect(frames, frames.columns)

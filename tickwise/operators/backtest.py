@@ -31,6 +31,8 @@ def _complete() -> Column:
 
 def backtest_start(ind: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
     """Per series, the first date on which every needed indicator is present."""
+    if "start_date" in ind.columns:
+        return ind.where(F.col("start_date") == F.col("bar_date")).select(*keys, "start_date")
     return (ind.where(_complete()).groupBy(*keys).agg(F.min("bar_date").alias("start_date")))
 
 
