@@ -39,6 +39,12 @@ def test_basket_shortlist_plans_at_most_six_hash_exchanges(spark, data_root):
     assert p.count("Exchange hashpartitioning") <= 6
 
 
+def test_refreshed_bars_are_sorted_once_for_their_indicators(spark, data_root):
+    p = plan(market.shortlist_by_basket(spark, os.path.join(data_root, "sf0.01")))
+    after_merge = p.split("FlatMapGroupsInPandas")[1].split("Exchange")[0]
+    assert after_merge.count("Sort [") == 1 and "SortAggregate" in after_merge
+
+
 @pytest.mark.parametrize("name", ["historical_picks", "signal_performance", "asof_bar_grid", "holdings_report",
                                   "refresh_bar_history", "reconcile_file_to_table", "scd2_load_standard",
                                   "candidate_briefing", "shortlist_by_basket"])
