@@ -106,3 +106,12 @@ def test_columns_are_found_by_their_names(spark, scratch):
     assert [r.asDict() for r in newest] == [{"quantity": "700", "instrument": "BBB"}]
     with pytest.raises(FileNotFoundError):
         read_latest_named_file(spark, f"{scratch}/in", "*.tsv")
+
+
+def test_files_landed_before_the_first_missed_run_are_merged_once(spark):
+    columns = "file_path string, landed_at timestamp, line_no int, ticker string, bar_date date, close double, high double, " \
+              "low double, open double, volume bigint, landed_day date"
+    rows = [(f"{day}.csv", dt.datetime(2024, 1, day, 4), 4, "X", dt.date(2024, 1, 1), float(day), None, None, None, 1 if day == 2 else None,
+             dt.date(2024, 1, day)) for day in (2, 3, 5, 6)]
+    found = daily.landed_by_run(spark.createDataFrame(rows, columns), dt.date(2024, 1, 5)).orderBy("landed_day").collect()
+    assert [(r["landed_day"].day, r["close"]["v"], r["volume"] and r["volume"]["v"]) for r in found] == [(5, 5.0, 1), (6, 6.0, None)]
