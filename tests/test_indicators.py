@@ -7,7 +7,9 @@ import pandas as pd
 import pytest
 
 from helpers import bars_df, wave_bars, weekdays
+from tickwise.operators.backtest import signal_triggers, trim_warmup, with_backtest_surge
 from tickwise.operators.indicators import IndicatorParams, ema, indicators, native_indicators
+from tickwise.operators.screening import latest_rows
 
 
 def collect(df, cols):
@@ -101,3 +103,19 @@ def test_a_series_takes_one_grouped_pass_with_the_digits_of_window_frames(spark)
     assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
     frames = native_indicators(bars, with_peaks=True, with_volume=True)
     assert collect(found, frames.columns) == collect(frames, frames.columns)
+
+
+def test_backtest_flags_come_with_the_series_and_need_no_sort(spark):
+    """The bars are made up: every seventh volume is large, and some are missing."""
+    rows = [r for n in (150, 260, 300) for r in wave_bars(f"L{n}.NS", n)]
+    rows = [(*r[:6], None if i % 31 == 0 else r[6] * (3 if i % 7 == 0 else 1), *r[7:]) for i, r in enumerate(rows)]
+    ind = indicators(bars_df(spark, rows), with_peaks=True)
+    carried, windowed = signal_triggers(ind), signal_triggers(ind.drop("backtest_surge"))
+    assert "Window" not in carried._jdf.queryExecution().executedPlan().toString()
+    assert collect(carried, windowed.columns) == collect(windowed, windowed.columns)
+    trimmed = trim_warmup(ind)
+    flags = collect(trimmed, ["ticker", "bar_date", "backtest_surge"])
+    assert flags == collect(with_backtest_surge(trimmed.drop("backtest_surge")), ["ticker", "bar_date", "backtest_surge"])
+    assert {flag for _, _, flag in flags} == {True, False}
+    last = ind.where("bar_date = last_date")
+    assert collect(last, ["ticker", "close"]) == collect(latest_rows(ind), ["ticker", "close"])
